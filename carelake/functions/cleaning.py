@@ -38,9 +38,12 @@ def nullify(c: str | Column, tokens: Sequence[str]) -> Column:
 
 
 def parse_int(c: str | Column, type_name: str = "int") -> Column:
-    """Optional sign and digits, outer spaces ignored; anything else (or overflow) is NULL."""
-    t = F.trim(col_of(c))
-    return F.when(t.rlike(INTEGER_PATTERN), t.try_cast(type_name))
+    """Optional sign and digits, outer spaces ignored; anything else (or overflow) is NULL.
+
+    ``try_cast`` to an integral type already accepts exactly that (it rejects '12.0'
+    and '1,234' and returns NULL on overflow), so no pattern check is needed.
+    """
+    return F.trim(col_of(c)).try_cast(type_name)
 
 
 def parse_float(c: str | Column, type_name: str = "float") -> Column:
@@ -118,7 +121,7 @@ def normalize_name(name: str) -> str:
 
 def normalize_name_col(c: str | Column) -> Column:
     """Column version of :func:`normalize_name`, applied to header fields in Spark."""
-    lowered = F.lower(F.trim(col_of(c), " \t\r\n"))
+    lowered = F.lower(F.trim(col_of(c), F.lit(" \t\r\n")))
     return F.regexp_replace(F.regexp_replace(lowered, "[^a-z0-9]+", "_"), "^_+|_+$", "")
 
 

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_WINNER = "__winner"
+_RANK = "__rank"
 
 
 def latest_per_key(
@@ -26,19 +26,14 @@ def latest_per_key(
     last. Pass every column that can differ between rows of one key so the choice is
     total and the result does not depend on partitioning or arrival order.
 
-    This is ``max(struct(order..., row))`` grouped by the key. The aggregate runs a
-    partial step before the shuffle, so a hot key is collapsed to one row per map task
-    before it moves, and only one row per key reaches the final step.
+    Written as ``row_number() = 1`` over the key, which Spark plans as a partial group
+    limit before the shuffle and a final one after it: every map task forwards at most
+    one row per key, so a hot key is cut down before it moves.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
-    ranked = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order_cols)], row.alias("row"))
-    return (
-        df.groupBy(*keys)
-        .agg(F.max(ranked).alias(_WINNER))
-        .select(f"{_WINNER}.row.*")
-    )
+    order_cols = [(F.col(o) if isinstance(o, str) else o).desc_nulls_last() for o in order]
+    w = Window.partitionBy(*keys).orderBy(*order_cols)
+    return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
 def assign_dense_keys(

@@ -57,8 +57,10 @@ def extract_condition_code(measure_name: str | Column = "measure_name") -> Colum
 
 
 def condition_dimension(spark: SparkSession) -> DataFrame:
-    """The fixed condition-code list as a small local relation."""
-    return spark.createDataFrame(list(CONDITION_NAMES), "condition_code string, condition_name string")
+    """The fixed condition-code list as a local relation (``VALUES``), planned on the driver."""
+    rows = ", ".join("('{}', '{}')".format(code.replace("'", "''"), name.replace("'", "''"))
+                     for code, name in CONDITION_NAMES)
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS t(condition_code, condition_name)")
 
 
 def lookup_condition_name(df: DataFrame, dimension: DataFrame | None = None) -> DataFrame:
@@ -107,13 +109,20 @@ def _raw_struct(spec: FeedSpec) -> Column:
     return F.struct(*[F.col(c) for c in spec.inputs]).alias(RAW)
 
 
+def _nulled(bronze: DataFrame, spec: FeedSpec) -> DataFrame:
+    """First projection: raw inputs kept aside in ``__raw``, tokens nulled, lineage kept.
+
+    Later projections reference these columns by name, so each value is nulled once
+    rather than once per use inside nested expressions.
+    """
+    return bronze.select(*[nullify(F.col(c), spec.null_tokens).alias(c) for c in spec.inputs],
+                         *LINEAGE, _raw_struct(spec))
+
+
 def _typed(spec: FeedSpec, derived: dict[str, Column]) -> list[Column]:
-    """Renamed and cast input columns (token nulling applied), then the derived ones."""
-    out = []
-    for raw in spec.inputs:
-        name = spec.silver_name_of(raw)
-        value = nullify(F.col(raw), spec.null_tokens)
-        out.append(cast_value(value, spec.type_of_input(raw)).alias(name))
+    """Renamed and cast input columns (already nulled), then the derived ones."""
+    out = [cast_value(F.col(raw), spec.type_of_input(raw)).alias(spec.silver_name_of(raw))
+           for raw in spec.inputs]
     out.extend(v.alias(k) for k, v in derived.items())
     return out
 
@@ -154,16 +163,14 @@ def clean_readmission(bronze: DataFrame) -> DataFrame:
     ``__raw`` (the raw inputs, used to order rows of one key).
     """
     spec = READMISSION
-    nulled = {c: nullify(F.col(c), spec.null_tokens) for c in spec.inputs}
     derived = {
-        "condition_code": extract_condition_code(nulled["measure_name"]),
-        "performance_year": derive_performance_year(nulled["end_date"]),
-        "is_excess_readmission": flag_excess_readmission(
-            cast_value(nulled["excess_readmission_ratio"], "float")),
+        "condition_code": extract_condition_code("measure_name"),
+        "performance_year": derive_performance_year("end_date"),
     }
-    typed = bronze.select(*_typed(spec, derived), *LINEAGE, _raw_struct(spec))
-    named = lookup_condition_name(typed)
-    return _with_hash(named, spec)
+    typed = _nulled(bronze, spec).select(*_typed(spec, derived), *LINEAGE, RAW)
+    flagged = typed.withColumn("is_excess_readmission",
+                               flag_excess_readmission("excess_readmission_ratio"))
+    return _with_hash(lookup_condition_name(flagged), spec)
 
 
 def build_silver_readmission(bronze: DataFrame, run_time: Column | None = None,
@@ -173,10 +180,15 @@ def build_silver_readmission(bronze: DataFrame, run_time: Column | None = None,
 
 # --------------------------------------------------------------------------- provider
 def clean_provider(bronze: DataFrame) -> DataFrame:
-    """Typed, keyed provider rows before deduplication (see :func:`clean_readmission`)."""
+    """Typed, keyed provider rows before deduplication (see :func:`clean_readmission`).
+
+    The urban/rural recode reads the raw indicator, before token nulling.
+    """
     spec = PROVIDER
-    derived = {"cbsa_urban_rural_ind_std": recode_urban_rural(F.col("cbsa_urbn_rrl_ind"))}
-    typed = bronze.select(*_typed(spec, derived), *LINEAGE, _raw_struct(spec))
+    nulled = _nulled(bronze, spec).withColumn(
+        "cbsa_urban_rural_ind_std", recode_urban_rural(F.col(RAW + ".cbsa_urbn_rrl_ind")))
+    typed = nulled.select(*_typed(spec, {"cbsa_urban_rural_ind_std": F.col("cbsa_urban_rural_ind_std")}),
+                          *LINEAGE, RAW)
     return _with_hash(typed, spec)
 
 
@@ -187,13 +199,18 @@ def build_silver_provider(bronze: DataFrame, run_time: Column | None = None,
 
 # --------------------------------------------------------------------------- medicare
 def clean_medicare(bronze: DataFrame) -> DataFrame:
-    """Typed, keyed Medicare rows before deduplication (see :func:`clean_readmission`)."""
+    """Typed, keyed Medicare rows before deduplication (see :func:`clean_readmission`).
+
+    State code and county name are derived from the raw level and description, before
+    token nulling.
+    """
     spec = MEDICARE
+    lvl, desc = F.col(RAW + ".bene_geo_lvl"), F.col(RAW + ".bene_geo_desc")
     derived = {
-        "state_code": derive_state_code("bene_geo_lvl", "bene_geo_desc"),
-        "county_name": derive_county_name("bene_geo_lvl", "bene_geo_desc"),
+        "state_code": derive_state_code(lvl, desc),
+        "county_name": derive_county_name(lvl, desc),
     }
-    typed = bronze.select(*_typed(spec, derived), *LINEAGE, _raw_struct(spec))
+    typed = _nulled(bronze, spec).select(*_typed(spec, derived), *LINEAGE, RAW)
     return _with_hash(typed, spec)
 
 
