@@ -94,13 +94,34 @@ def not_null_check(columns: Sequence[str]) -> Callable[[DataFrame], list[str]]:
     return check
 
 
+def stage(spark: SparkSession, df: DataFrame, layer: str, name: str) -> str:
+    """Write ``df`` as a new, not yet visible version of ``layer.name``; return its folder."""
+    version = f"{table_folder(spark, layer, name)}/v={new_run_id()}"
+    try:
+        df.write.mode("errorifexists").format("parquet").save(version)
+    except Exception:
+        _remove_own_folder(spark, version)
+        raise
+    return version
+
+
+def discard(spark: SparkSession, version: str) -> None:
+    """Drop a staged version that this run wrote and will not publish."""
+    _remove_own_folder(spark, version)
+
+
+def promote(spark: SparkSession, layer: str, name: str, version: str) -> DataFrame:
+    """Make a staged version the table readers see (a catalog metadata change)."""
+    point_table(spark, layer, name, version)
+    return spark.table(f"{layer}.{name}")
+
+
 def publish(
     spark: SparkSession,
     df: DataFrame,
     layer: str,
     name: str,
     checks: Sequence[Callable[[DataFrame], list[str]]] = (),
-    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write ``df`` as a new version of ``layer.name`` and switch readers to it atomically.
 
@@ -108,22 +129,17 @@ def publish(
     ``df``). Any failed check raises :class:`PublishError` and the catalog keeps pointing
     at the previous version.
     """
-    version = f"{table_folder(spark, layer, name)}/v={new_run_id()}"
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    version = stage(spark, df, layer, name)
     try:
-        writer.save(version)
         written = spark.read.parquet(version)
         problems = [p for check in checks for p in check(written)]
     except Exception:
-        _remove_own_folder(spark, version)
+        discard(spark, version)
         raise
     if problems:
-        _remove_own_folder(spark, version)
+        discard(spark, version)
         raise PublishError(f"{layer}.{name} not published: " + "; ".join(problems))
-    point_table(spark, layer, name, version)
-    return spark.table(f"{layer}.{name}")
+    return promote(spark, layer, name, version)
 
 
 def append(spark: SparkSession, df: DataFrame, location: str) -> None:
