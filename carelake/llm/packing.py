@@ -31,6 +31,7 @@ from carelake.llm.storage import settle
 
 UNIT_TOKENS = 1 << 23
 GAP = 0.001
+PRICING_ROUNDS = 200
 
 Pattern = dict[int, int]
 
@@ -53,10 +54,12 @@ def price_pattern(prices: np.ndarray, size: int) -> tuple[float, np.ndarray]:
     return float(best[size]), counts
 
 
-def cut_patterns(demand: np.ndarray, size: int, gap: float = GAP) -> list[tuple[float, Pattern]]:
+def cut_patterns(demand: np.ndarray, size: int, gap: float = GAP,
+                 rounds: int = PRICING_ROUNDS) -> list[tuple[float, Pattern]]:
     """Patterns and how often to use each, to cover ``demand[k]`` rests of length k.
 
-    Stops when no cover can be shorter by more than the share ``gap``.
+    Stops when no cover can be shorter by more than the share ``gap``, or after ``rounds``
+    new patterns: the cover is whole at any time, and the last ones gain little.
     """
     lengths = np.flatnonzero(demand)
     if not len(lengths):
@@ -66,7 +69,7 @@ def cut_patterns(demand: np.ndarray, size: int, gap: float = GAP) -> list[tuple[
     inverse = np.diag(1 / np.diag(columns))
     use = inverse @ need
     prices = np.zeros(size)
-    while True:
+    for _ in range(rounds):
         prices[lengths] = inverse.sum(axis=0)
         value, counts = price_pattern(prices, size)
         if value <= 1 + gap:
