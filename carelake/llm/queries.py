@@ -14,10 +14,12 @@ from carelake.llm import (
     byte_bpe,
     exact_dedup,
     html_text,
+    masked_lm,
     near_dedup,
     packing,
     quality_classifier,
     quality_rules,
+    repeats,
 )
 
 
@@ -72,3 +74,22 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its group of texts that share four fifths of their word pairs."""
     return near_dedup.near_copies(_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 13-word passages that an earlier document has."""
+    left = repeats.without_repeats(_table(spark, data_dir, "documents"), repeats.WORDS)
+    return left.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the 50-byte strings that an earlier document has."""
+    left = repeats.without_repeats(_table(spark, data_dir, "documents"), repeats.BYTES)
+    return left.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans",
+                       F.sha2("text", 256).alias("kept_sha256"))
+
+
+def masked_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the words of every document fit their surroundings, learnt from all documents."""
+    docs = _table(spark, data_dir, "documents")
+    return masked_lm.score(docs, masked_lm.train(docs))
