@@ -101,11 +101,11 @@ def err_consistency_check(readmission: DataFrame, tolerance: float = 0.001) -> D
 
 
 # --------------------------------------------------------------------------- sketches
-def approx_distinct_hospitals_by_state(readmission: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct hospitals per year and state (exact row counts)."""
+def approx_distinct_hospitals_by_state(readmission: DataFrame, precision: int = 14) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct hospitals per year and state (exact row counts)."""
     return (readmission.filter(F.col("performance_year").isNotNull())
             .groupBy("performance_year", "state_code")
-            .agg(F.approx_count_distinct("facility_id", rsd).alias("est_hospitals"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("facility_id", precision)).alias("est_hospitals"),
                  F.count(F.lit(1)).alias("rows")))
 
 

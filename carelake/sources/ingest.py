@@ -111,8 +111,12 @@ def bronze_rows(lines: DataFrame, spec: FeedSpec, pinned: Sequence[str], load_ti
 
 
 def start_feed_ingest(spark: SparkSession, job: FeedIngest, run_id: str,
-                      load_time: _dt.datetime | None = None, max_files_per_trigger: int = 64):
-    """Start one feed's available-now stream; returns the StreamingQuery."""
+                      load_time: _dt.datetime | None = None):
+    """Start one feed's available-now stream; returns the StreamingQuery.
+
+    All that has landed goes through in one micro-batch, since the lines of one CSV may lie
+    in any number of landing files.
+    """
     base = spark.read.parquet(job.bronze_base)
     pinned = pin_columns(spark, job.schema_location, bronze_columns_before_rescue(base))
     load_time = load_time or _dt.datetime.now(_dt.timezone.utc)
@@ -127,7 +131,6 @@ def start_feed_ingest(spark: SparkSession, job: FeedIngest, run_id: str,
 
     return (
         spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
         .parquet(job.landing)
         .writeStream.queryName(f"ingest_{spec.feed}_{run_id}".replace("-", "_"))
         .option("checkpointLocation", job.checkpoint)

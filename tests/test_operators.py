@@ -80,3 +80,11 @@ def test_failed_publish_keeps_previous_version(spark):
     with pytest.raises(lakehouse.PublishError):
         lakehouse.publish(spark, bad, "scratch", "guarded", checks=[lakehouse.not_null_check(["k"])])
     assert sorted(r.k for r in spark.table("scratch.guarded").collect()) == [1, 2]
+
+
+def test_components_follow_a_chain_to_its_end(spark):
+    # more links than the propagation used to take rounds
+    n = 104
+    nodes = spark.createDataFrame([(f"{i:03d}",) for i in range(n)], ["node"]).coalesce(1)
+    edges = spark.createDataFrame([(f"{i + k:03d}", i) for i in range(n - 1) for k in (0, 1)], "node string, link int")
+    assert connected_components(nodes, edges.coalesce(1)).select("group_id").distinct().count() == 1
