@@ -8,7 +8,8 @@ meet on seeds alone:
 1. Stretches are compared by seed. One that an earlier document has word for word is
    removed whole. Most of a repeated passage goes here.
 2. Where stretches with one seed differ, as at the ends of a passage, the match is extended
-   unit by unit: their windows are compared one by one.
+   unit by unit: windows of words are compared one by one, the bytes of stretches by sorting
+   all their suffixes.
 
 Texts travel in packs of a few megabytes. A pack asks about its own distinct stretches and
 windows and gets a byte of answer for each, so a passage that a third of all documents
@@ -31,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelake.llm.storage import settle
+from carelake.llm.suffixes import least_owner
 from carelake.llm.words import BYTE_VALUE, Block, hash_words, mix, powers, text_blocks
 
 PACK_BYTES = 4 << 20
@@ -119,10 +121,12 @@ class Pack:
     def stretch_question(self) -> Question:
         return Question(self.found.seeds, self.found.wholes, self.ids[self.found.rows])
 
-    def window_question(self, verdicts: np.ndarray) -> tuple[np.ndarray, Question]:
+    def window_question(self, verdicts: np.ndarray) -> tuple[np.ndarray, Question | Strings]:
         """Windows of stretches that aren't settled, and the question about them."""
         counts = np.diff(np.append(self.found.first, len(self.found.at)))
         open_ones = np.flatnonzero(np.repeat(verdicts == UNSURE, counts))
+        if not self.unit.words:
+            return open_ones, Strings(self, np.flatnonzero(verdicts == UNSURE), counts)
         owners = np.repeat(self.ids[self.found.rows], counts)[open_ones]
         return open_ones, Question(self.found.windows[open_ones], self.found.windows[open_ones], owners)
 
@@ -162,6 +166,10 @@ class Question:
             if len(part):
                 yield int(shard[part[0]]), part
 
+    def sent(self, part: np.ndarray) -> list[bytes]:
+        """The groups, values and ids of a part."""
+        return [column[part].tobytes() for column in (self.groups, self.values, self.ids)]
+
     def verdicts(self, answers: dict[int, bytes], shards: int) -> np.ndarray:
         out = np.zeros(len(self.groups), np.uint8)
         for shard, part in self.parts(shards):
@@ -169,6 +177,56 @@ class Question:
         return np.where(self.later, REPEATED, out[self.which]) if len(out) else out
 
 
+def _spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All positions of some ranges, one range after the other."""
+    return np.arange(int(lengths.sum())) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+class Strings:
+    """The distinct open stretches of a pack as bytes; the answer has a byte for each window."""
+
+    def __init__(self, pack: Pack, open_ones: np.ndarray, counts: np.ndarray) -> None:
+        found = pack.found
+        chosen, self.which = np.unique(mix(found.seeds[open_ones]) + found.wholes[open_ones],
+                                       return_index=True, return_inverse=True)[1:]
+        chosen = open_ones[chosen]
+        self.seeds, self.counts, self.ids = found.seeds[chosen], counts[chosen], pack.ids[found.rows[chosen]]
+        self.starts = found.at[found.first[chosen]]
+        self.data, self.more = pack.block.data, pack.unit.window - 1
+
+    def parts(self, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+        shard = (self.seeds >> np.uint64(20)) % np.uint64(shards)
+        order = np.argsort(shard, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+            if len(part):
+                yield int(shard[part[0]]), part
+
+    def sent(self, part: np.ndarray) -> list[bytes]:
+        """The lengths, bytes and ids of a part."""
+        lengths = self.counts[part] + self.more
+        return [lengths.tobytes(), self.data[_spread(self.starts[part], lengths)].tobytes(), self.ids[part].tobytes()]
+
+    def verdicts(self, answers: dict[int, bytes], shards: int) -> np.ndarray:
+        out = np.zeros(int(self.counts.sum()), np.uint8)
+        begins = np.cumsum(self.counts) - self.counts
+        for shard, part in self.parts(shards):
+            out[_spread(begins[part], self.counts[part])] = np.frombuffer(answers[shard], np.uint8)
+        return out[_spread(begins[self.which], self.counts[self.which])]
+
+
+def judge_strings(asked: pa.Table) -> pa.Table:
+    """Find the windows that a string with a smaller id has too, by sorting the suffixes of all strings."""
+    lengths, data, ids = ([np.frombuffer(x.as_py(), kind) for x in asked.column(name)]
+                          for name, kind in (("groups", np.int64), ("values", np.uint8), ("ids", np.int64)))
+    window = BYTES.window
+    every, owners = np.concatenate(lengths), np.concatenate(ids)
+    least = least_owner(np.concatenate(data), every, owners, window)
+    flags = np.where(least < np.repeat(owners, every - window + 1), REPEATED, 0).astype(np.uint8)
+    ends = np.cumsum([int((x - window + 1).sum()) for x in lengths])
+    return pa.table({"pack": asked.column("pack"), "shard": asked.column("shard"),
+                     "answer": pa.array([a.tobytes() for a in np.split(flags, ends[:-1])], pa.binary())})
+
+
 def judge(asked: pa.Table) -> pa.Table:
     """Answer all packs' questions to one shard: repeated, unsure (the group has other values) or new."""
     parts = [np.concatenate([np.frombuffer(x.as_py(), kind) for x in asked.column(name)])
@@ -210,7 +268,8 @@ def _packs(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return slim.mapInArrow(run, "pack string, ids binary, offsets binary, data binary, rest binary")
 
 
-def _ask(packs: DataFrame, shards: int, question: Callable[[dict], Question]) -> DataFrame:
+def _ask(packs: DataFrame, shards: int, question: Callable[[dict], Question | Strings],
+         judge: Callable[[pa.Table], pa.Table] = judge) -> DataFrame:
     """Every pack's question, judged by shard; one row of answers for each pack."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -218,9 +277,9 @@ def _ask(packs: DataFrame, shards: int, question: Callable[[dict], Question]) ->
                 row = batch.slice(k, 1).to_pylist()[0]
                 asked = question(row)
                 for shard, part in asked.parts(shards):
-                    yield pa.RecordBatch.from_pydict({
-                        "pack": [row["pack"]], "shard": [shard], "groups": [asked.groups[part].tobytes()],
-                        "values": [asked.values[part].tobytes()], "ids": [asked.ids[part].tobytes()]})
+                    groups, values, ids = asked.sent(part)
+                    yield pa.RecordBatch.from_pydict({"pack": [row["pack"]], "shard": [shard], "groups": [groups],
+                                                      "values": [values], "ids": [ids]})
 
     asked = packs.mapInArrow(run, "pack string, shard bigint, groups binary, values binary, ids binary")
     answered = asked.groupBy("shard").applyInArrow(judge, "pack string, shard bigint, answer binary")
@@ -267,7 +326,7 @@ def without_repeats(docs: DataFrame, unit: Unit, id_column: str = "doc_id", text
         pack = opened(row)
         return pack.window_question(first_verdicts(pack, row))[1]
 
-    second = settle(_ask(known.drop("rest"), shards, windows), "windows")
+    second = settle(_ask(known.drop("rest"), shards, windows, judge if unit.words else judge_strings), "windows")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
