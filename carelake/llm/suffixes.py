@@ -17,8 +17,10 @@ from collections.abc import Iterable
 
 import numpy as np
 
+from carelake.llm.words import mix
+
 SYMBOLS = 257  # 0 ends a string, bytes follow
-PACKED = 7  # symbols of nine bits in one sort key
+BITS, PACKED = 9, 7  # bits of a symbol, symbols in one sort key
 
 Ranked = tuple[np.ndarray, np.ndarray]  # positions in order, prefix shared with the one before
 
@@ -31,30 +33,50 @@ def _runs(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(ends, lengths) - np.arange(len(text)), np.repeat(rises, lengths)
 
 
+def _packed(text: np.ndarray, spare: int) -> np.ndarray:
+    """For every position, its next seven symbols as one number."""
+    padded = np.append(text, np.zeros(spare + PACKED, text.dtype)).astype(np.int64)
+    two = padded[:-1] << BITS | padded[1:]
+    three = two[:-1] << BITS | padded[2:]
+    return (three[:-4] << BITS | padded[3:-3]) << 3 * BITS | three[4:]
+
+
 def _compared(text: np.ndarray, at: np.ndarray, limit: int) -> Ranked:
-    """Sort some suffixes by their first ``limit`` symbols; later symbols only break ties."""
-    padded = np.append(text, np.zeros(limit + PACKED, text.dtype))
-    tied, places, groups = at, np.arange(len(at)), np.zeros(len(at), np.int64)
-    order = at.copy()
-    for depth in range(0, limit, PACKED):
-        keys = np.zeros(len(tied), np.int64)
-        for k in range(depth, depth + PACKED):
-            keys = keys << 9 | padded[tied + k]
-        ranks = np.lexsort((keys, groups))
-        tied, keys, groups = tied[ranks], keys[ranks], groups[ranks]
+    """Sort some suffixes by their first ``limit`` symbols. Equal ones are sorted as one."""
+    packed = _packed(text, limit)
+    depths = range(0, limit, PACKED)
+    beyond = BITS * max(0, depths[-1] + PACKED - limit)  # bits of the last number that don't count
+    names = np.zeros(len(at), np.uint64)
+    for depth in depths:
+        keys = packed[at + depth] >> (beyond if depth == depths[-1] else 0)
+        names = mix(names + keys.astype(np.uint64) + np.uint64(1))
+    first, which = np.unique(names, return_index=True, return_inverse=True)[1:]
+
+    tied, places, groups = np.arange(len(first)), np.arange(len(first)), np.zeros(len(first), np.int64)
+    order, apart = tied.copy(), np.zeros(len(first), np.int16)
+    for depth in depths:
+        keys = packed[at[first[tied]] + depth]
+        ranks = np.lexsort((keys, groups)) if depth else np.argsort(keys)
+        tied, keys = tied[ranks], keys[ranks]
         order[places] = tied
-        new = np.append(True, (keys[1:] != keys[:-1]) | (groups[1:] != groups[:-1]))
+        split = np.flatnonzero((keys[1:] != keys[:-1]) & (groups[1:] == groups[:-1])) + 1
+        differ = keys[split] ^ keys[split - 1]
+        apart[places[split]] = depth + sum((differ >> BITS * k == 0).astype(np.int16) for k in range(1, PACKED))
+        new = np.append(True, groups[1:] != groups[:-1])
+        new[split] = True
         groups = np.cumsum(new)
-        alone = new & np.append(new[1:], True)
-        tied, places, groups = tied[~alone], places[~alone], groups[~alone]
+        left = ~(new & np.append(new[1:], True))
+        tied, places, groups = tied[left], places[left], groups[left]
         if not len(tied):
             break
-    shared = np.zeros(len(order), np.int16)
-    same = np.arange(1, len(order))
-    for k in range(limit):
-        same = same[padded[order[same] + k] == padded[order[same - 1] + k]]
-        shared[same] += 1
-    return order, shared
+    rank = np.empty(len(first), np.int64)
+    rank[order] = np.arange(len(first))
+    ranks = rank[which]
+    out = np.argsort(ranks, kind="stable")
+    shared = np.full(len(at), limit, np.int16)
+    new = np.append(True, np.diff(ranks[out]) > 0)
+    shared[new] = np.minimum(apart, limit)
+    return at[out], shared
 
 
 def _joined(parts: list[Ranked]) -> Ranked:
