@@ -37,6 +37,7 @@ from carelake.llm.words import BYTE_VALUE, Block, hash_words, mix, powers, text_
 
 PACK_BYTES = 4 << 20
 PACKS_PER_SHARD = 8
+CACHED_UNITS = 1 << 14  # hashed at a time, so that they stay in the processor's cache
 LAST = np.iinfo(np.int64).max
 REPEATED, UNSURE = 1, 2
 
@@ -91,8 +92,12 @@ def stretches(hashes: np.ndarray, row_starts: np.ndarray, unit: Unit) -> Stretch
     none = np.zeros(0, np.int64)
     if len(hashes) < unit.window:
         return Stretches(none, none.astype(np.uint64), none, none.astype(np.uint64), none.astype(np.uint64), none)
-    windows = run_of(hashes, unit.window)
-    seeds = least_of(run_of(hashes, unit.seed), unit.window - unit.seed + 1)
+    windows, seeds = (np.empty(len(hashes) - unit.window + 1, np.uint64) for _ in range(2))
+    for a in range(0, len(windows), CACHED_UNITS):
+        b = min(a + CACHED_UNITS, len(windows))
+        some = hashes[a:b + unit.window - 1]
+        windows[a:b] = run_of(some, unit.window)
+        seeds[a:b] = least_of(run_of(some, unit.seed), unit.window - unit.seed + 1)
     row_of = np.repeat(np.arange(len(row_starts) - 1, dtype=np.int32), np.diff(row_starts))
     at = np.flatnonzero(row_of[:len(windows)] == row_of[unit.window - 1:])
     windows, seeds, rows = windows[at], seeds[at], row_of[at]
