@@ -142,14 +142,16 @@ def heavy_hitter_facilities(bronze: DataFrame, min_share: float = 0.01) -> DataF
 def sample_rows_for_audit(bronze: DataFrame, rate: float = 0.001, seed: int = 7) -> DataFrame:
     """Per file, a uniform sample of exactly max(1, round(rate * n)) rows without replacement.
 
-    Each row draws a uniform key. Rows are first thinned with a per-file threshold that
+    ``bronze`` is read from files. Each row's uniform key follows from the seed and the row's
+    place in its file, so a seed gives the same sample however the scan is split. Rows are first thinned with a per-file threshold that
     keeps comfortably more than the needed count (a bounded, mostly map-side filter);
     the smallest keys among the survivors are then taken per file. Files whose survivors
     fall short (very unlikely) are redone with no thinning, so the size is always exact.
     """
     cols = ["source_data", "facility_id", "measure_name", "end_date",
             "excess_readmission_ratio", "load_timestamp"]
-    keyed = bronze.select(*cols).withColumn("__u", F.rand(seed))
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    keyed = bronze.select(*cols, (F.shiftrightunsigned(place, 11) / float(1 << 53)).alias("__u"))
     sizes = (bronze.groupBy("source_data").agg(F.count(F.lit(1)).alias("__n"))
              .withColumn("__k", F.greatest(F.lit(1), F.round(F.col("__n") * rate).cast("bigint")))
              .withColumn("__t", F.least(F.lit(1.0), (F.col("__k") + 5 * F.sqrt("__k") + 10) / F.col("__n"))))

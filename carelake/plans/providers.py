@@ -57,12 +57,13 @@ def provider_changes_between_deliveries(bronze: DataFrame) -> DataFrame:
     """Each delivery against the previous one: providers added, removed, changed, unchanged.
 
     Deliveries (files) are ordered by first load time, then name; that ordering is a
-    window over the file list, one row per delivery. Each delivery's content is its
+    window over the file list, one row per delivery. A delivery without any usable provider
+    number counts as one that lists nobody. Each delivery's content is its
     latest row per provider. Content is then joined to the previous delivery's content
     on (delivery index, provider), a partitioned full outer join.
     """
     rows = clean_provider(bronze).filter(F.col("provider_number").isNotNull())
-    files = rows.groupBy("source_data").agg(F.min("load_timestamp").alias("__first"))
+    files = bronze.groupBy("source_data").agg(F.min("load_timestamp").alias("__first"))
     ordered = files.select("source_data", F.row_number().over(
         Window.orderBy("__first", "source_data")).alias("idx"))
     content = latest_per_key(rows, ["source_data", "provider_number"], winner_order(PROVIDER)) \

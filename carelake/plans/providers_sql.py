@@ -26,9 +26,10 @@ FROM s
 """
 
 PROVIDER_CHANGES_BETWEEN_DELIVERIES_SQL = f"""
-WITH c AS (SELECT * FROM ({CLEAN_PROVIDER_SQL}) WHERE provider_number IS NOT NULL),
+WITH d AS (SELECT * FROM ({CLEAN_PROVIDER_SQL})),
+c AS (SELECT * FROM d WHERE provider_number IS NOT NULL),
 f AS (SELECT source_data, row_number() OVER (ORDER BY min(load_timestamp), source_data) AS idx
-      FROM c GROUP BY source_data),
+      FROM d GROUP BY source_data),
 k AS (SELECT * FROM (SELECT c.*, f.idx, row_number() OVER (PARTITION BY c.source_data, provider_number
         ORDER BY load_timestamp DESC, c.source_data DESC, {", ".join(f"r_{x} DESC NULLS LAST" for x in PROVIDER.inputs)}) AS rn
       FROM c JOIN f USING (source_data)) WHERE rn = 1),

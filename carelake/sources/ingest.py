@@ -15,11 +15,11 @@ Each micro-batch (``foreachBatch``):
 4. overwrites its own batch folder, so a retried batch replaces its earlier attempt
    instead of duplicating rows.
 
+Lines of one CSV file may land in several runs: header lines are kept beside the checkpoint,
+and of a file that this ingest has begun, only lines not appended yet are taken.
+
 The pinned column list is written once per feed next to the checkpoint and read back
 on every later run; a landed header can never widen or reorder bronze.
-
-Assumption: each landing file holds whole landed CSV files (a landed file's lines are
-never split across landing files), which is how a landing writer emits them.
 """
 
 from __future__ import annotations
@@ -95,14 +95,39 @@ def read_appends(spark: SparkSession, folder: str, pinned: Sequence[str]) -> Dat
         return spark.createDataFrame([], output_schema(pinned))
 
 
-def loaded_file_names(spark: SparkSession, job: FeedIngest, pinned: Sequence[str]) -> DataFrame:
-    base = spark.read.parquet(job.bronze_base).select("source_data")
-    return base.unionByName(read_appends(spark, job.appends, pinned).select("source_data")).distinct()
+def not_loaded(spark: SparkSession, job: FeedIngest, pinned: Sequence[str], lines: DataFrame) -> DataFrame:
+    """Lines of files that bronze did not have before, less those that this ingest appended."""
+    base = spark.read.parquet(job.bronze_base).select(F.col("source_data").alias("file_name")).distinct()
+    appended = read_appends(spark, job.appends, pinned).select(F.col("source_data").alias("file_name"), "line_no")
+    return lines.join(base, "file_name", "left_anti").join(appended, ["file_name", "line_no"], "left_anti")
+
+
+def with_known_headers(spark: SparkSession, job: FeedIngest, lines: DataFrame, batch: str) -> DataFrame:
+    """Add the header lines of files that began to land in an earlier run, and keep the new ones."""
+    headers = f"{job.state}/headers"
+    lines.filter("line_no = 0").write.mode("overwrite").parquet(f"{headers}/{batch}")
+    known = (spark.read.schema(lines.schema).option("recursiveFileLookup", "true").parquet(headers)
+             .dropDuplicates(["file_name"]))
+    return lines.filter("line_no <> 0").unionByName(known)
+
+
+def ingested_bronze(spark: SparkSession, job: FeedIngest) -> DataFrame:
+    """The feed's bronze table: the rows loaded before and all that this ingest has appended."""
+    base = spark.read.parquet(job.bronze_base)
+    pinned = pin_columns(spark, job.schema_location, bronze_columns_before_rescue(base))
+    return base.unionByName(read_appends(spark, job.appends, pinned).select(*base.columns))
 
 
 def bronze_rows(lines: DataFrame, spec: FeedSpec, pinned: Sequence[str], load_time) -> DataFrame:
-    """Landed lines of one feed as bronze rows (all strings) with lineage."""
-    bound = bind_to_pinned(lines.filter(F.col("feed") == spec.feed), pinned)
+    """Landed lines of one feed as bronze rows (all strings) with lineage.
+
+    A line whose file has no header yet is kept whole in ``rescued_data``.
+    """
+    lines = lines.filter(F.col("feed") == spec.feed)
+    headless = (lines.filter("line_no <> 0 AND trim(line) <> ''")
+                .join(lines.filter("line_no = 0").select("file_name"), "file_name", "left_anti")
+                .select("file_name", "feed", "line_no", F.to_json(F.struct("line")).alias("rescued_data")))
+    bound = bind_to_pinned(lines, pinned).unionByName(headless, allowMissingColumns=True)
     return bound.select(*[F.col(f"`{c}`") for c in pinned], "rescued_data",
                         F.col("file_name").alias("source_data"),
                         F.lit(spec.feed).alias("source_code"),
@@ -124,9 +149,8 @@ def start_feed_ingest(spark: SparkSession, job: FeedIngest, run_id: str,
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
         feed_lines = batch.filter(F.col("feed") == spec.feed)
-        loaded = loaded_file_names(spark, job, pinned)
-        fresh = feed_lines.join(loaded, feed_lines.file_name == loaded.source_data, "left_anti")
-        rows = bronze_rows(fresh, spec, pinned, load_time)
+        fresh = not_loaded(spark, job, pinned, feed_lines)
+        rows = bronze_rows(with_known_headers(spark, job, fresh, f"{run_id}-{batch_id}"), spec, pinned, load_time)
         rows.write.mode("overwrite").parquet(f"{job.appends}/{run_id}/batch-{batch_id:09d}")
 
     return (
@@ -167,6 +191,18 @@ def feed_jobs(spark: SparkSession, data_dir: str, state_root: str, appends_root:
             for f in feeds]
 
 
+def ingest_into(spark: SparkSession, data_dir: str, root: str,
+                feeds: Sequence[str] = ("readmission", "provider", "medicare")) -> dict[str, FeedIngest]:
+    """Append what has newly landed in ``data_dir`` to the bronze tables kept under ``root``.
+
+    ``root`` also holds checkpoints and pinned columns, so a later call with it appends only
+    what landed since. Read the tables with :func:`ingested_bronze`.
+    """
+    jobs = feed_jobs(spark, data_dir, f"{root}/state", f"{root}/appends", feeds)
+    run_ingest(spark, jobs)
+    return {job.spec.feed: job for job in jobs}
+
+
 def ingest_report(spark: SparkSession, landing: DataFrame, jobs: Sequence[FeedIngest],
                   appended: dict[str, DataFrame]) -> DataFrame:
     """Per feed: files loaded and skipped, rows appended and rescued, in one small table."""
