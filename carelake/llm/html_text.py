@@ -4,8 +4,11 @@ A page is read into a tree of its block elements. Every node gets a density: its
 per tag, lowered where many of them stand in links, in comparison with the page as a whole.
 The content is the subtree whose children's densities add up highest, as long as no node on
 its path to the body is less dense than the body itself; if one is, the sparse part is cut
-off and the search goes on below it. Elements that never hold an article (navigation,
-footers, forms, scripts and the like, by tag, role or class) are left out before.
+off and the search goes on below it.
+
+Scripts and controls are never read. Furniture (navigation, footers, forms, adverts and the
+like, by tag, role or class) is left out of the result, unless it holds most of the page's
+text: then it is a wrapper that only bears such a name.
 
 Broken markup is read as browsers do in the cases that matter: paragraphs and list items
 end where the next begins, unclosed elements end with their parents. An empty or null page,
@@ -24,9 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is markup, controls or page furniture.
-SKIPPED = frozenset("aside audio button canvas datalist dialog fieldset footer form head header iframe input "
-                    "menu nav noscript object option script select style svg template textarea video".split())
+# Elements whose content is markup or a control, never text of the page.
+CONTROLS = frozenset("audio button canvas datalist object option select svg video".split())
+# Elements that mostly hold page furniture.
+ASIDES = frozenset("aside dialog fieldset footer form header menu nav".split())
 # Words in class, id or role that mark furniture, notices, adverts and readers' comments.
 FURNITURE = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
                       "consent contentinfo cookie cookies disqus footer header menu nav navbar navigation newsletter "
@@ -41,7 +45,10 @@ ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td",
 RAW = frozenset("script style textarea title noscript iframe template".split())
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
-_ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+))?", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'=/]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"']+))?")
+_UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Class names such as has-sidebar tell what stands beside or within an element, not what it is.
+_BESIDE = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]+")
 
 
 @dataclass
@@ -49,6 +56,7 @@ class Node:
     """A block element: texts and child nodes in page order, and sums over its subtree."""
 
     tag: str
+    furniture: bool = False
     parts: list[str | Node] = field(default_factory=list)
     own: list[str] = field(default_factory=list)
     chars: int = 0
@@ -69,16 +77,19 @@ class Node:
 
 
 def is_furniture(tag: str, attributes: str) -> bool:
-    if tag in SKIPPED:
+    if tag in ASIDES:
         return True
-    if tag in ("html", "body", "article", "main") or not attributes:
+    if tag in ("article", "main") or not attributes:
         return False
-    found = {name.lower(): (value or "").strip("\"'").lower() for name, value in _ATTRIBUTE.findall(attributes)}
-    return "hidden" in found or not FURNITURE.isdisjoint(re.split(r"[^a-z]+", " ".join(found.values())))
+    found = {name.lower(): value.strip("\"'").lower() for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    if "hidden" in found or found.get("aria-hidden") == "true" or _UNSEEN.search(found.get("style", "")):
+        return True
+    names = _BESIDE.sub(" ", " ".join(found.get(name, "") for name in ("class", "id", "role")))
+    return not FURNITURE.isdisjoint(re.split(r"[^a-z]+", names))
 
 
 def parse(page: str) -> Node:
-    """The page's tree of blocks, without furniture."""
+    """The page's tree of blocks, its furniture marked as such."""
     root = Node("body")
     stack, inline = [root], []
     at, end = 0, len(page)
@@ -91,22 +102,24 @@ def parse(page: str) -> Node:
         name = (tag[2] or "").lower()
         if not name:
             continue
+        is_open = any(n.tag == name for n in stack[1:])
         if tag[1]:
-            if name in INLINE:
-                if name == "a" and "a" in inline:
-                    _end_link(stack[-1], inline)
-            elif any(n.tag == name for n in stack[1:]):
+            if is_open:
                 while stack[-1].tag != name:
                     _close(stack, inline)
                 _close(stack, inline)
+            elif name == "a":
+                _end_link(stack[-1], inline)
             continue
-        if name in ("html", "body"):
+        if name in ("html", "head", "body"):
             continue
-        if name not in VOID and (name in RAW or is_furniture(name, tag[3])):
-            at = _skip(page, at, name)
+        if name in RAW:
+            ends = re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.I).search(page, at)
+            at = ends.end() if ends else end
             stack[-1].own.append(" ")
             continue
-        if name in VOID or name in INLINE:
+        furniture = name not in VOID and is_furniture(name, tag[3])
+        if name in VOID or name in INLINE and not furniture and not is_open:
             stack[-1].tags += 1
             if name in ("br", "hr"):
                 stack[-1].own.append("\n")
@@ -114,16 +127,38 @@ def parse(page: str) -> Node:
                 _end_link(stack[-1], inline)
                 inline += ["a", len(stack[-1].own)]
             continue
-        if stack[-1].tag == "p" or stack[-1].tag in ENDS.get(name, ()):
-            _close(stack, inline)
+        if name not in INLINE and name not in CONTROLS or name in ENDS:
+            _end_implied(stack, inline, name)
         _end_link(stack[-1], inline)
         stack[-1].end_block()
-        stack.append(Node(name))
+        stack.append(Node(name, furniture))
+        if name == "a":
+            inline += ["a", 0]
     while stack:
         _close(stack, inline)
+    for node in _subtree(root):
+        node.furniture = node.furniture and 2 * node.chars <= root.chars
     return root
 
 
+def _subtree(root: Node) -> list[Node]:
+    """A node and all below it, parents first."""
+    order = [root]
+    for node in order:
+        order += [p for p in node.parts if isinstance(p, Node)]
+    return order
+
+
+def _end_implied(stack: list[Node], inline: list, name: str) -> None:
+    """Close the open element that a start tag ends, with the inline ones left open in it."""
+    at = len(stack) - 1
+    while at and stack[at].tag in INLINE:
+        at -= 1
+    if stack[at].tag == "p" or stack[at].tag in ENDS.get(name, ()):
+        while len(stack) > at:
+            _close(stack, inline)
+
+
 def _end_link(node: Node, inline: list) -> None:
     """Count the text since the open link's start as link text."""
     if inline:
@@ -136,35 +171,23 @@ def _close(stack: list[Node], inline: list) -> None:
     node = stack.pop()
     _end_link(node, inline)
     node.end_block()
-    if stack:
+    if stack and node.tag not in CONTROLS:
         parent = stack[-1]
         parent.parts.append(node)
         for sums in ("chars", "tags", "link_chars", "link_tags"):
             setattr(parent, sums, getattr(parent, sums) + getattr(node, sums))
 
 
-def _skip(page: str, at: int, name: str) -> int:
-    """Where the element that was just opened ends, its own kind nested inside counted."""
-    depth = 1
-    for tag in re.compile(rf"<(/?){re.escape(name)}(?=[\s/>])[^>]*>", re.I).finditer(page, at):
-        depth += -1 if tag[1] else 0 if name in RAW else 1
-        if not depth:
-            return tag.end()
-    return len(page)
-
-
 def weigh(node: Node, page: Node) -> None:
     """Set density and density sum for a node and all below it."""
-    order = [node]
-    for n in order:
-        order += [p for p in n.parts if isinstance(p, Node)]
-    for n in reversed(order):
+    for n in reversed(_subtree(node)):
         plain = max(n.chars - n.link_chars, 1)
         base = math.log(math.e + n.chars / plain * n.link_chars + page.link_chars / max(page.chars, 1) * n.chars)
         links = n.chars / max(n.link_chars, 1) * n.tags / max(n.link_tags, 1)
         # the logarithm of the second to the base of the first, for bases from e upwards
         n.density = n.chars / n.tags * math.log(max(links, 1) + 1) / (1 + math.log(base))
-        n.density_sum = sum(p.density if isinstance(p, Node) else float(len(p)) for p in n.parts)
+        n.density_sum = sum(p.density if isinstance(p, Node) else float(len(p)) for p in n.parts
+                            if not (isinstance(p, Node) and p.furniture))
 
 
 def densest(root: Node) -> Node:
@@ -175,7 +198,7 @@ def densest(root: Node) -> Node:
         if node.density_sum > best.density_sum and node.density >= root.density:
             best = node
         queue += [p for p in reversed(node.parts)
-                  if isinstance(p, Node) and any(isinstance(x, Node) for x in p.parts)]
+                  if isinstance(p, Node) and not p.furniture and any(isinstance(x, Node) for x in p.parts)]
     return best
 
 
@@ -183,10 +206,10 @@ def texts(node: Node) -> Iterator[str]:
     stack = [node]
     while stack:
         part = stack.pop()
-        if isinstance(part, Node):
-            stack += reversed(part.parts)
-        else:
+        if not isinstance(part, Node):
             yield part
+        elif not part.furniture:
+            stack += reversed(part.parts)
 
 
 def main_text(page: str | None) -> str:

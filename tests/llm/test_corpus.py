@@ -166,6 +166,15 @@ def test_page_text_leaves_furniture_out():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<p>") == ""
 
 
+@pytest.mark.parametrize("start", [
+    "<div class='content has-sidebar'>", "<div class='page sidebar-right'>", "<form action='/'>",
+    "<div style='overflow:hidden' aria-hidden='false'>", "<div><p class='notice'>Please note.", "<head><title>T</title>"])
+def test_page_text_survives_marked_wrappers(start):
+    story = [f"Sentence {k} of a story that fills the page." for k in range(9)]
+    page = f"<html>{start}{''.join(f'<p>{s}</p>' for s in story)}<div class='sidebar'>Side</div><div hidden>Unseen</div>"
+    assert html_text.main_text(page) == " ".join(story)
+
+
 def test_classifier_on_held_out_labels(spark, sf, empty):
     docs = spark.read.parquet(os.path.join(sf("sf0.01"), "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf("sf0.01"), "labels.parquet"))
