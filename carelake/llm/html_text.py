@@ -2,9 +2,11 @@
 
 A page is read into a tree of its block elements. Every node gets a density: its characters
 per tag, lowered where many of them stand in links, in comparison with the page as a whole.
-The content is the subtree whose children's densities add up highest, as long as no node on
-its path to the body is less dense than the body itself; if one is, the sparse part is cut
-off and the search goes on below it.
+The core of the content is the subtree whose children's densities add up highest. The least
+density on the path from there to the body is the threshold: every block that reaches it is
+content too, wherever it stands. A small block is never as dense as a large one, so in the
+core's article element all blocks stay that aren't mostly links; without such an element, the
+paragraphs and the like beside the core do. Headings stay with the text that follows them.
 
 Scripts and controls are never read. Furniture (navigation, footers, forms, adverts and the
 like, by tag, role or class) is left out of the result, unless it holds most of the page's
@@ -42,6 +44,9 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img in
 # A start tag of the left side ends an open element of the right side.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
         "th": {"td", "th"}, "option": {"option"}}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that hold running text.
+PROSE = HEADINGS | frozenset("blockquote dd dt figcaption li p pre td th".split())
 RAW = frozenset("script style textarea title noscript iframe template".split())
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.S)
@@ -190,33 +195,61 @@ def weigh(node: Node, page: Node) -> None:
                             if not (isinstance(p, Node) and p.furniture))
 
 
-def densest(root: Node) -> Node:
-    """The subtree with the highest density sum whose path is nowhere sparser than the body."""
-    best, queue = root, [root]
+def path_to_densest(root: Node) -> list[Node]:
+    """The nodes from the root to the subtree with the highest density sum."""
+    above, best, queue = {}, root, [root]
     while queue:
         node = queue.pop()
-        if node.density_sum > best.density_sum and node.density >= root.density:
+        if node.density_sum > best.density_sum:
             best = node
-        queue += [p for p in reversed(node.parts)
-                  if isinstance(p, Node) and not p.furniture and any(isinstance(x, Node) for x in p.parts)]
-    return best
-
-
-def texts(node: Node) -> Iterator[str]:
-    stack = [node]
+        for part in reversed(node.parts):
+            if isinstance(part, Node) and not part.furniture:
+                above[id(part)] = node
+                if any(isinstance(x, Node) for x in part.parts):
+                    queue.append(part)
+    path = [best]
+    while path[-1] is not root:
+        path.append(above[id(path[-1])])
+    return path[::-1]
+
+
+def content(root: Node) -> list[str]:
+    """The texts of all blocks that belong to the page's content, in page order."""
+    path = path_to_densest(root)
+    threshold, core = min(n.density for n in path), path[-1]
+    article = next((n for n in reversed(path) if n.tag in ("article", "main")), None)
+    around = article or path[-2:][0]
+    on_path = {id(n) for n in path[:-1]}
+    found = []  # text, whether it is content, whether it is a heading
+    stack = [(root, False, False)]
     while stack:
-        part = stack.pop()
-        if not isinstance(part, Node):
-            yield part
-        elif not part.furniture:
-            stack += reversed(part.parts)
+        node, inside, whole = stack.pop()
+        if isinstance(node, tuple):
+            found.append(node)
+            continue
+        inside = inside or node is around
+        whole = whole or node is core or id(node) not in on_path and node.density >= threshold
+        loose = any(isinstance(p, Node) for p in node.parts)  # text between blocks
+        stays = whole or (inside and 2 * node.link_chars < node.chars
+                          and (article is not None or loose or node.tag in PROSE))
+        for part in reversed(node.parts):
+            if not isinstance(part, Node):
+                stack.append(((part, stays, node.tag in HEADINGS), inside, whole))
+            elif not part.furniture:
+                stack.append((part, inside, whole))
+    kept, follows = [], False
+    for text, is_content, is_heading in reversed(found):
+        follows = is_content or is_heading and follows
+        if follows:
+            kept.append(text)
+    return kept[::-1]
 
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, joined by one space."""
     root = parse(page or "")
     weigh(root, root)
-    return " ".join(texts(densest(root)))
+    return " ".join(content(root))
 
 
 def extract_text(pages: DataFrame, html_column: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

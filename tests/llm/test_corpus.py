@@ -175,6 +175,17 @@ def test_page_text_survives_marked_wrappers(start):
     assert html_text.main_text(page) == " ".join(story)
 
 
+def test_page_text_keeps_every_block_of_an_article():
+    long, short = "A long paragraph of the text. " * 10, "A short one."
+    sections = [[long] * 5, [short, long, short], [short]]
+    marked_up = "".join(f"<section>{''.join(f'<p>{p}</p>' for p in s)}</section>" for s in sections)
+    links = "<ul>" + "<li><a href='/'>Some other page</a></li>" * 5 + "</ul>"
+    text = " ".join(p.strip() for s in sections for p in s)
+    assert html_text.main_text(f"<article><h1>Title</h1>{marked_up}{links}</article>{links}") == f"Title {text}"
+    body = f"<p>An introduction.</p><div>{f'<p>{long}</p>' * 5}</div>{links}"
+    assert html_text.main_text(f"<h1>Title</h1>{body}") == " ".join(["Title An introduction.", *[long.strip()] * 5])
+
+
 def test_classifier_on_held_out_labels(spark, sf, empty):
     docs = spark.read.parquet(os.path.join(sf("sf0.01"), "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf("sf0.01"), "labels.parquet"))
