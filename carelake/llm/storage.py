@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from carelake.lakehouse import checkpoint_root, new_run_id
 
@@ -21,6 +22,11 @@ def settle(frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def settle_numbered(frame: DataFrame, number: str, name: str) -> DataFrame:
+    """``settle`` with a further column ``number`` that no two rows share."""
+    return settle(frame.withColumn(number, F.monotonically_increasing_id()), name)
+
+
 def unused_name(columns: Iterable[str], wanted: str) -> str:
     """``wanted``, with underscores added until no column has that name."""
     taken = {c.lower() for c in columns}

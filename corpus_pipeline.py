@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.llm import byte_bpe, exact_dedup, near_dedup, packing, quality_rules, repeats
-from carelake.llm.storage import settle
+from carelake.llm.storage import settle, settle_numbered, unused_name
 
 
 def reject_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +26,18 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of texts that share four fifths of their five-word shingles."""
-    copies = near_dedup.near_copies(docs).filter("NOT kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of texts that share four fifths of their five-word shingles.
+
+    Every row is judged for itself, also where ids are missing or repeated.
+    """
+    row = unused_name(docs.columns, "row")
+    number = unused_name(docs.columns, "row_number")
+    numbered = settle_numbered(docs, number, "numbered")
+    doc_id = F.col("doc_id")
+    rows = numbered.withColumn(row, F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("id"),
+                                             F.col(number).alias("number")))
+    copies = near_dedup.near_copies(rows, id_column=row).filter("NOT kept").select(F.col("doc_id.number").alias(number))
+    return numbered.join(copies, number, "left_anti").select(docs.columns)
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

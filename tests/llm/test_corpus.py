@@ -114,6 +114,17 @@ def test_exact_copies(docs, texts, empty):
     assert exact_dedup.exact_copies(empty).count() == 0
 
 
+def test_copies_go_where_ids_are_repeated_or_missing(spark, docs, texts):
+    loaded_twice = docs.unionByName(docs).unionByName(docs.withColumn("doc_id", F.lit(None).cast("bigint")))
+    once = corpus_pipeline.drop_exact_copies(spark, loaded_twice, "")
+    assert sorted(r["text"] or "" for r in once.collect()) == sorted({t or "" for t in texts})
+    words = [f"word{k}" for k in range(200)]
+    near = [(None, " ".join(words)), (None, " ".join(words[1:])), (7, " ".join(words[2:])), (7, " ".join(words[3:])),
+            (7, "another text with the same id")]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(near, "doc_id bigint, text string"), "")
+    assert left.count() == 2 and left.filter("text LIKE 'another%'").count() == 1
+
+
 def test_bpe_equals_the_library_and_decodes_back(docs, texts, empty):
     import tiktoken
 
