@@ -7,8 +7,8 @@ meet on seeds alone:
 
 1. Stretches are compared by seed. One that an earlier document has word for word is
    removed whole. Most of a repeated passage goes here.
-2. Where stretches with one seed differ, as at the ends of a passage, the match is extended
-   unit by unit: windows of words are compared one by one, the bytes of stretches by sorting
+2. Where stretches with one seed differ, as at the ends of a passage, windows of words are
+   looked up one by one, each by its own hash; the bytes of stretches are compared by sorting
    all their suffixes.
 
 Texts travel in packs of a few megabytes. A pack asks about its own distinct stretches and
