@@ -15,11 +15,13 @@ from carelake.llm import (
     exact_dedup,
     html_text,
     masked_lm,
+    mixing,
     near_dedup,
     packing,
     quality_classifier,
     quality_rules,
     repeats,
+    whitening,
 )
 
 
@@ -93,3 +95,23 @@ def masked_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the words of every document fit their surroundings, learnt from all documents."""
     docs = _table(spark, data_dir, "documents")
     return masked_lm.score(docs, masked_lm.train(docs))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document go into a mix of all sources by weight."""
+    return mixing.mix_sources(_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "epochs", "last_words")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four main coordinates of every embedding, whitened over all distinct ones."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    learnt = whitening.fit(embeddings)
+    rows = whitening.whiten(embeddings, learnt).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    shares = [] if learnt is None else [float(v / learnt.total_variance) for v in learnt.variances]
+    return rows.select(
+        "vec_id", (F.col("at") + 1).cast("int").alias("component"),
+        F.lit(learnt.count if learnt else 0).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.array(*[F.lit(s) for s in shares]).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(learnt.identity_error if learnt else 0.0).alias("identity_error"))
