@@ -5,7 +5,8 @@ Parquet files. A refresh never overwrites that folder: it writes a new version f
 beside it, checks it, and only then repoints the catalog entry with
 ``ALTER TABLE ... SET LOCATION``. A failed write or failed check leaves the previous
 version in place and readable, and the half-written folder (created by this run) is
-removed.
+removed. A new version may bring further columns; one that lacks a column or changes its
+type is refused, since it would break the table's readers.
 
 The root of all layers is read from the session: ``spark.carelake.lakehouse.dir`` if
 set, otherwise Spark's own ``spark.sql.warehouse.dir``. On a cluster both point at
@@ -17,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,30 @@ from pyspark.sql import functions as F
 ROOT_CONF = "spark.carelake.lakehouse.dir"
 
 
+@dataclass(frozen=True)
+class Layers:
+    """Names of the layer databases. A prefix keeps environments in one catalog apart."""
+
+    prefix: str = ""
+
+    @classmethod
+    def trial(cls) -> Layers:
+        """New, empty layers for a run that must not touch the ones in use."""
+        return cls(f"trial_{uuid.uuid4().hex[:12]}_")
+
+    @property
+    def bronze(self) -> str:
+        return f"{self.prefix}bronze"
+
+    @property
+    def silver(self) -> str:
+        return f"{self.prefix}silver"
+
+    @property
+    def gold(self) -> str:
+        return f"{self.prefix}gold"
+
+
 def lakehouse_root(spark: SparkSession) -> str:
     root = spark.conf.get(ROOT_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
@@ -59,17 +85,56 @@ def ensure_layer(spark: SparkSession, layer: str) -> None:
               f"'{_quote(lakehouse_root(spark) + '/' + layer + '.db')}'")
 
 
+def location(spark: SparkSession, layer: str, name: str) -> str:
+    """The folder that readers of ``layer.name`` see now."""
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {layer}.{name}")
+    return details.filter("col_name = 'Location'").first()["data_type"]
+
+
+def column_changes(spark: SparkSession, layer: str, name: str, version: str) -> tuple[list[str], list[str]]:
+    """What a version would change in the columns of ``layer.name``: additions (as column
+    definitions) and problems (columns lost or of another type)."""
+    if not spark.catalog.tableExists(f"{layer}.{name}"):
+        return [], []
+    old = {f.name.lower(): f.dataType.simpleString() for f in spark.table(f"{layer}.{name}").schema}
+    new = {f.name.lower(): f for f in spark.read.parquet(version).schema}
+    added = [f"`{f.name}` {f.dataType.simpleString()}" for key, f in new.items() if key not in old]
+    problems = [f"column {key} is missing" for key in old if key not in new]
+    problems += [f"column {key} was {kind}, is {new[key].dataType.simpleString()}" for key, kind in old.items()
+                 if key in new and new[key].dataType.simpleString() != kind]
+    return added, problems
+
+
 def point_table(spark: SparkSession, layer: str, name: str, location: str) -> None:
     """Create ``layer.name`` over ``location`` or repoint it there (metadata only)."""
     ensure_layer(spark, layer)
     qualified = f"{layer}.{name}"
     if spark.catalog.tableExists(qualified):
+        added, problems = column_changes(spark, layer, name, location)
+        if problems:
+            raise PublishError(f"{qualified} not repointed: " + "; ".join(problems))
+        if added:  # NULL in the version that readers still see
+            spark.sql(f"ALTER TABLE {qualified} ADD COLUMNS ({', '.join(added)})")
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{_quote(location)}'")
         spark.catalog.refreshTable(qualified)
     else:
         spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{_quote(location)}'")
 
 
+def create_table(spark: SparkSession, layer: str, name: str, columns: Sequence[tuple[str, str]]) -> None:
+    """Create ``layer.name`` empty with its declared columns; an existing table stays as it is."""
+    ensure_layer(spark, layer)
+    declared = ", ".join(f"`{column}` {kind}" for column, kind in columns)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({declared}) USING parquet "
+              f"LOCATION '{_quote(table_folder(spark, layer, name))}/declared'")
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder where it is missing."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (never a path taken from outside)."""
     jvm = spark._jvm
@@ -133,6 +198,7 @@ def publish(
     try:
         written = spark.read.parquet(version)
         problems = [p for check in checks for p in check(written)]
+        problems += column_changes(spark, layer, name, version)[1]
     except Exception:
         discard(spark, version)
         raise
@@ -140,8 +206,3 @@ def publish(
         discard(spark, version)
         raise PublishError(f"{layer}.{name} not published: " + "; ".join(problems))
     return promote(spark, layer, name, version)
-
-
-def append(spark: SparkSession, df: DataFrame, location: str) -> None:
-    """Append files to a folder-backed table (bronze is append-only)."""
-    df.write.mode("append").format("parquet").save(location)

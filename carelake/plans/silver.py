@@ -239,9 +239,9 @@ def silver_frames(spark: SparkSession, data_dir: str,
     return {f: BUILDERS[f](read_bronze(spark, data_dir, FEEDS[f])) for f in feeds}
 
 
-def publish_silver(spark: SparkSession, df: DataFrame, spec: FeedSpec) -> DataFrame:
+def publish_silver(spark: SparkSession, df: DataFrame, spec: FeedSpec, layer: str = "silver") -> DataFrame:
     """Publish a silver table whole; it is refused when its contract checks fail."""
-    return lakehouse.publish(spark, df, "silver", spec.feed,
+    return lakehouse.publish(spark, df, layer, spec.feed,
                              checks=contract_checks(spec.silver_columns,
                                                     (spec.sk_column, spec.hash_column)))
 

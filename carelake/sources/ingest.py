@@ -1,246 +1,58 @@
-"""Incremental ingest of landed CSV files into the append-only bronze tables.
+"""Ingest of newly landed files, feed by feed, with a report of what each run appended.
 
-One Structured Streaming query per feed reads the landed-line files (Parquet, one row
-per physical CSV line) with the file source, so its checkpoint remembers which landing
-files were consumed and a rerun appends nothing. The trigger is ``availableNow``: a run
-drains what has landed and stops.
-
-Each micro-batch (``foreachBatch``):
-
-1. keeps the feed's lines and drops files whose name is already a ``source_data`` of
-   the bronze table (left anti join on the small set of loaded file names);
-2. binds each data line to the feed's pinned columns by normalised header name, with
-   unfitting input kept in ``rescued_data`` (:func:`carelake.sources.landing.bind_to_pinned`);
-3. adds lineage (file name, feed, one load time per run, line number);
-4. overwrites its own batch folder, so a retried batch replaces its earlier attempt
-   instead of duplicating rows.
-
-Lines of one CSV file may land in several runs: header lines are kept beside the checkpoint,
-and of a file that this ingest has begun, only lines not appended yet are taken.
-
-The pinned column list is written once per feed next to the checkpoint and read back
-on every later run; a landed header can never widen or reorder bronze.
+The work is done by :mod:`carelake.sources.bronze_tables`. The jobs here start from the names
+of the files that the delivered bronze rows came from, so that those are skipped, and append
+to bronze tables of their own; no delivered row is copied.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from carelake import lakehouse
-from carelake.plans.feeds import FEEDS, FeedSpec
-from carelake.sources.landing import bind_to_pinned
-
-LANDING_SCHEMA = ("file_name string, feed string, line_no bigint, line string, "
-                  "landed_at timestamp")
-LANDING_GLOB = "landing_lines*.parquet"
-
-
-def landing_glob(data_dir: str) -> str:
-    """Landed-line files in a folder: every ``landing_lines*.parquet`` file."""
-    return f"{data_dir.rstrip('/')}/{LANDING_GLOB}"
-
-
-@dataclass(frozen=True)
-class FeedIngest:
-    """Where one feed's ingest reads, writes and keeps its progress."""
-
-    spec: FeedSpec
-    landing: str          # folder or glob of landed-line Parquet files
-    bronze_base: str      # Parquet path of the bronze rows loaded before (read only)
-    appends: str          # folder receiving this feed's appended batches
-    state: str            # checkpoint and pinned schema of this feed
-
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.state}/checkpoint"
-
-    @property
-    def schema_location(self) -> str:
-        return f"{self.state}/pinned_columns"
-
-
-def pin_columns(spark: SparkSession, schema_location: str, first_seen: Sequence[str]) -> list[str]:
-    """The feed's pinned column list: stored at first load, read back ever after."""
-    try:
-        return list(spark.read.json(schema_location).first()["columns"])
-    except AnalysisException:
-        spark.createDataFrame([(list(first_seen),)], "columns array<string>") \
-            .coalesce(1).write.mode("errorifexists").json(schema_location)
-        return list(first_seen)
-
-
-def bronze_columns_before_rescue(bronze: DataFrame) -> list[str]:
-    cols = bronze.columns
-    return cols[: cols.index("rescued_data")] if "rescued_data" in cols else cols
-
-
-def output_schema(pinned: Sequence[str]) -> str:
-    return ", ".join([f"`{c}` string" for c in pinned] + [
-        "rescued_data string", "source_data string", "source_code string",
-        "load_timestamp timestamp", "line_no bigint"])
-
-
-def read_appends(spark: SparkSession, folder: str, pinned: Sequence[str]) -> DataFrame:
-    """Rows appended under ``folder`` (all batches), or an empty frame if none yet."""
-    try:
-        return (spark.read.schema(output_schema(pinned)).option("recursiveFileLookup", "true")
-                .parquet(folder))
-    except AnalysisException:
-        return spark.createDataFrame([], output_schema(pinned))
-
-
-def not_loaded(spark: SparkSession, job: FeedIngest, pinned: Sequence[str], lines: DataFrame) -> DataFrame:
-    """Lines of files that bronze did not have before, less those that this ingest appended."""
-    base = spark.read.parquet(job.bronze_base).select(F.col("source_data").alias("file_name")).distinct()
-    appended = read_appends(spark, job.appends, pinned).select(F.col("source_data").alias("file_name"), "line_no")
-    return lines.join(base, "file_name", "left_anti").join(appended, ["file_name", "line_no"], "left_anti")
-
-
-def with_known_headers(spark: SparkSession, job: FeedIngest, lines: DataFrame, batch: str) -> DataFrame:
-    """Add the header lines of files that began to land in an earlier run, and keep the new ones."""
-    headers = f"{job.state}/headers"
-    lines.filter("line_no = 0").write.mode("overwrite").parquet(f"{headers}/{batch}")
-    known = (spark.read.schema(lines.schema).option("recursiveFileLookup", "true").parquet(headers)
-             .dropDuplicates(["file_name"]))
-    return lines.filter("line_no <> 0").unionByName(known)
 
-
-def ingested_bronze(spark: SparkSession, job: FeedIngest) -> DataFrame:
-    """The feed's bronze table: the rows loaded before and all that this ingest has appended."""
-    base = spark.read.parquet(job.bronze_base)
-    pinned = pin_columns(spark, job.schema_location, bronze_columns_before_rescue(base))
-    return base.unionByName(read_appends(spark, job.appends, pinned).select(*base.columns))
-
-
-def bronze_rows(lines: DataFrame, spec: FeedSpec, pinned: Sequence[str], load_time) -> DataFrame:
-    """Landed lines of one feed as bronze rows (all strings) with lineage.
-
-    A line whose file has no header yet is kept whole in ``rescued_data``.
-    """
-    lines = lines.filter(F.col("feed") == spec.feed)
-    headless = (lines.filter("line_no <> 0 AND trim(line) <> ''")
-                .join(lines.filter("line_no = 0").select("file_name"), "file_name", "left_anti")
-                .select("file_name", "feed", "line_no", F.to_json(F.struct("line")).alias("rescued_data")))
-    bound = bind_to_pinned(lines, pinned).unionByName(headless, allowMissingColumns=True)
-    return bound.select(*[F.col(f"`{c}`") for c in pinned], "rescued_data",
-                        F.col("file_name").alias("source_data"),
-                        F.lit(spec.feed).alias("source_code"),
-                        F.lit(load_time).cast("timestamp").alias("load_timestamp"),
-                        F.col("line_no").cast("bigint").alias("line_no"))
-
-
-def start_feed_ingest(spark: SparkSession, job: FeedIngest, run_id: str,
-                      load_time: _dt.datetime | None = None):
-    """Start one feed's available-now stream; returns the StreamingQuery.
-
-    All that has landed goes through in one micro-batch, since the lines of one CSV may lie
-    in any number of landing files.
-    """
-    base = spark.read.parquet(job.bronze_base)
-    pinned = pin_columns(spark, job.schema_location, bronze_columns_before_rescue(base))
-    load_time = load_time or _dt.datetime.now(_dt.timezone.utc)
-    spec = job.spec
-
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        feed_lines = batch.filter(F.col("feed") == spec.feed)
-        fresh = not_loaded(spark, job, pinned, feed_lines)
-        rows = bronze_rows(with_known_headers(spark, job, fresh, f"{run_id}-{batch_id}"), spec, pinned, load_time)
-        rows.write.mode("overwrite").parquet(f"{job.appends}/{run_id}/batch-{batch_id:09d}")
-
-    return (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .parquet(job.landing)
-        .writeStream.queryName(f"ingest_{spec.feed}_{run_id}".replace("-", "_"))
-        .option("checkpointLocation", job.checkpoint)
-        .foreachBatch(append_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def run_ingest(spark: SparkSession, jobs: Sequence[FeedIngest], run_id: str | None = None,
-               load_time: _dt.datetime | None = None) -> dict[str, DataFrame]:
-    """Run the feeds' ingests concurrently and wait until every one has drained.
-
-    Returns, per feed, the rows this run appended.
-    """
-    run_id = run_id or lakehouse.new_run_id()
-    load_time = load_time or _dt.datetime.now(_dt.timezone.utc)
-    queries = [start_feed_ingest(spark, job, run_id, load_time) for job in jobs]
-    for q in queries:
-        q.awaitTermination()
-    out = {}
-    for job in jobs:
-        pinned = pin_columns(spark, job.schema_location, [])
-        out[job.spec.feed] = read_appends(spark, f"{job.appends}/{run_id}", pinned)
-    return out
-
-
-def feed_jobs(spark: SparkSession, data_dir: str, state_root: str, appends_root: str,
-              feeds: Sequence[str] = ("readmission", "provider", "medicare")) -> list[FeedIngest]:
-    """Ingest layout for the bronze tables in ``data_dir``: one folder set per feed."""
-    return [FeedIngest(spec=FEEDS[f], landing=landing_glob(data_dir),
-                       bronze_base=f"{data_dir.rstrip('/')}/{FEEDS[f].bronze_table}.parquet",
-                       appends=f"{appends_root}/{f}", state=f"{state_root}/{f}")
-            for f in feeds]
-
-
-def ingest_into(spark: SparkSession, data_dir: str, root: str,
-                feeds: Sequence[str] = ("readmission", "provider", "medicare")) -> dict[str, FeedIngest]:
-    """Append what has newly landed in ``data_dir`` to the bronze tables kept under ``root``.
-
-    ``root`` also holds checkpoints and pinned columns, so a later call with it appends only
-    what landed since. Read the tables with :func:`ingested_bronze`.
-    """
-    jobs = feed_jobs(spark, data_dir, f"{root}/state", f"{root}/appends", feeds)
-    run_ingest(spark, jobs)
-    return {job.spec.feed: job for job in jobs}
-
-
-def ingest_report(spark: SparkSession, landing: DataFrame, jobs: Sequence[FeedIngest],
-                  appended: dict[str, DataFrame]) -> DataFrame:
-    """Per feed: files loaded and skipped, rows appended and rescued, in one small table."""
-    parts = []
-    for job in jobs:
-        feed = job.spec.feed
+from carelake.lakehouse import Layers
+from carelake.plans.feeds import FEEDS
+from carelake.sources.bronze import read_bronze
+from carelake.sources.bronze_tables import BronzeTable, create_bronze, ingest_landed_lines, skip_files
+from carelake.sources.landing import bronze_columns_before_rescue, landing_glob
+
+
+def tables_after_history(spark: SparkSession, data_dir: str, feeds: Sequence[str] = tuple(FEEDS),
+                         layers: Layers | None = None) -> dict[str, BronzeTable]:
+    """Empty bronze tables that know which files the rows in ``data_dir`` came from."""
+    layers, tables = layers or Layers.trial(), {}
+    for feed in feeds:
+        delivered = read_bronze(spark, data_dir, feed)
+        tables[feed] = BronzeTable(FEEDS[feed], layers.bronze)
+        create_bronze(spark, tables[feed], bronze_columns_before_rescue(delivered))
+        skip_files(spark, tables[feed], delivered.select("source_data").distinct())
+    return tables
+
+
+def ingest_report(landing: DataFrame, tables: dict[str, BronzeTable]) -> DataFrame:
+    """Per feed: files loaded and skipped, rows appended and rescued."""
+    spark, parts = landing.sparkSession, []
+    for feed, table in tables.items():
         landed = landing.filter(F.col("feed") == feed).select("file_name").distinct()
-        before = (spark.read.parquet(job.bronze_base)
-                  .select(F.col("source_data").alias("file_name"), F.lit(1).alias("__seen")).distinct())
-        files = (landed.join(before, "file_name", "left")
-                 .agg(F.count(F.lit(1)).alias("__landed"), F.count("__seen").alias("files_skipped"))
-                 .withColumn("feed", F.lit(feed)))
-        rows = (appended[feed].agg(F.count(F.lit(1)).alias("rows_appended"),
-                                   F.count("rescued_data").alias("rows_rescued"))
-                .withColumn("feed", F.lit(feed)))
-        parts.append(files.join(rows, "feed").select(
-            "feed", (F.col("__landed") - F.col("files_skipped")).alias("files_loaded"),
-            "files_skipped", "rows_appended", "rows_rescued"))
+        skipped = spark.table(table.files).filter("NOT by_line").select("file_name", F.lit(1).alias("seen")).distinct()
+        files = landed.join(skipped, "file_name", "left").agg(
+            F.count_if(F.col("seen").isNull()).alias("files_loaded"), F.count("seen").alias("files_skipped"))
+        rows = spark.table(table.name).agg(F.count("*").alias("rows_appended"), F.count("rescued_data").alias("rows_rescued"))
+        parts.append(files.withColumn("feed", F.lit(feed)).join(rows.withColumn("feed", F.lit(feed)), "feed"))
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("feed", *[F.col(c).cast("bigint") for c in
-                                ("files_loaded", "files_skipped", "rows_appended", "rows_rescued")])
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 # --------------------------------------------------------------------------- jobs
-def _fresh_layout(spark: SparkSession) -> tuple[str, str, str]:
-    run_id = lakehouse.new_run_id()
-    state_root = f"{lakehouse.checkpoint_root(spark)}/carelake/ingest/{run_id}"
-    appends_root = f"{lakehouse.table_folder(spark, 'bronze', 'appends')}/{run_id}"
-    return run_id, state_root, appends_root
-
-
 def ingest_feed_files(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Append the feed's newly landed files to its bronze table; return the appended rows."""
-    run_id, state_root, appends_root = _fresh_layout(spark)
-    jobs = feed_jobs(spark, data_dir, state_root, appends_root, (feed,))
-    return run_ingest(spark, jobs, run_id)[feed]
+    """Append the feed's newly landed files to bronze; return the appended rows."""
+    [table] = tables_after_history(spark, data_dir, (feed,)).values()
+    ingest_landed_lines(spark, table, landing_glob(data_dir))
+    return spark.table(table.name).drop("delivery")
 
 
 def ingest_readmission_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -256,10 +68,8 @@ def ingest_geovar_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the three feeds together and report what each appended."""
-    run_id, state_root, appends_root = _fresh_layout(spark)
-    jobs = feed_jobs(spark, data_dir, state_root, appends_root)
-    appended = run_ingest(spark, jobs, run_id)
-    landing = spark.read.parquet(landing_glob(data_dir))
-    return ingest_report(spark, landing, jobs, appended)
-
+    """Ingest the three feeds and report what each appended."""
+    tables = tables_after_history(spark, data_dir)
+    for table in tables.values():
+        ingest_landed_lines(spark, table, landing_glob(data_dir))
+    return ingest_report(spark.read.parquet(landing_glob(data_dir)), tables)

@@ -6,32 +6,30 @@ from pyspark.sql import functions as F
 
 from carelake.plans.checks import sample_rows_for_audit
 from carelake.plans.providers import provider_changes_between_deliveries
-from carelake.plans.silver import BUILDERS
 from carelake.sources import ingest
+from carelake.sources.bronze_tables import ingest_landed_lines
+from carelake.sources.landing import landing_glob
 
 
 def test_file_that_lands_in_two_runs_is_loaded_whole_and_once(spark, sf, tmp_path):
     source, folder = sf("sf0.001"), str(tmp_path)
-    spark.read.parquet(f"{source}/readmission_raw.parquet").write.parquet(f"{folder}/readmission_raw.parquet")
     lines = spark.read.parquet(f"{source}/landing_lines.parquet")
-    before = spark.read.parquet(f"{folder}/readmission_raw.parquet").count()
+    [table] = ingest.tables_after_history(spark, source, ("readmission",)).values()
 
     def rows_after_run():
-        jobs = ingest.ingest_into(spark, folder, f"{folder}/root", ("readmission",))
-        return ingest.ingested_bronze(spark, jobs["readmission"])
+        ingest_landed_lines(spark, table, landing_glob(folder))
+        return spark.table(table.name)
 
-    lines.filter("line_no % 2 = 0").write.parquet(f"{folder}/landing_lines_1.parquet")
+    lines.filter("line_no % 2 = 1").write.parquet(f"{folder}/landing_lines_1.parquet")
+    assert rows_after_run().count() == 0  # no header has landed yet
+    lines.filter("line_no % 4 = 0").write.parquet(f"{folder}/landing_lines_2.parquet")
     first = rows_after_run().count()
-    assert before < first == rows_after_run().count()
-    lines.write.parquet(f"{folder}/landing_lines_2.parquet")
-    bronze = rows_after_run()
+    assert 0 < first == rows_after_run().count()
+    lines.write.parquet(f"{folder}/landing_lines_3.parquet")
     whole = ingest.ingest_readmission_files(spark, source)
-    assert bronze.count() == before + whole.count()
-    columns = [c for c in bronze.columns if c != "load_timestamp"]
-    assert whole.select(columns).exceptAll(bronze.select(columns)).count() == 0
-    base = spark.read.parquet(f"{folder}/readmission_raw.parquet")
-    new, old = (BUILDERS["readmission"](rows).drop("readmission_sk", "load_timestamp") for rows in (bronze, base))
-    assert new.exceptAll(old).count() > 0
+    assert rows_after_run().count() == whole.count() > first
+    columns = [c for c in whole.columns if c != "load_timestamp"]
+    assert whole.select(columns).exceptAll(spark.table(table.name).select(columns)).count() == 0
 
 
 def test_delivery_without_provider_numbers_still_counts(spark, sf):
