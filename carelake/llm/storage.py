@@ -7,21 +7,30 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelake.lakehouse import checkpoint_root, new_run_id
+from carelake.lakehouse import checkpoint_root, discard, new_run_id
 
 
-def settle(frame: DataFrame, name: str) -> DataFrame:
+def settle(frame: DataFrame, name: str, passing: list[str] | None = None) -> DataFrame:
     """Write ``frame`` as Parquet under the shared checkpoint folder and read it back.
 
     What follows no longer depends on the work before it, so a lost executor costs only
-    its own tasks. Every call writes to a folder of its own.
+    its own tasks. Every call writes to a folder of its own. ``passing`` collects the folders
+    that ``clear`` may remove once a later table has taken up what they hold.
     """
     spark = frame.sparkSession
     path = f"{checkpoint_root(spark)}/corpus/{name}-{new_run_id()}"
     frame.write.option("compression", "zstd").parquet(path)
+    if passing is not None:
+        passing.append(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def clear(frame: DataFrame, passing: list[str]) -> None:
+    """Remove folders that ``settle`` has written in this run; ``frame`` gives the session."""
+    while passing:
+        discard(frame.sparkSession, passing.pop())
+
+
 def settle_numbered(frame: DataFrame, number: str, name: str) -> DataFrame:
     """``settle`` with a further column ``number`` that no two rows share."""
     return settle(frame.withColumn(number, F.monotonically_increasing_id()), name)
