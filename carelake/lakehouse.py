@@ -125,8 +125,9 @@ def create_table(spark: SparkSession, layer: str, name: str, columns: Sequence[t
     """Create ``layer.name`` empty with its declared columns; an existing table stays as it is."""
     ensure_layer(spark, layer)
     declared = ", ".join(f"`{column}` {kind}" for column, kind in columns)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({declared}) USING parquet "
-              f"LOCATION '{_quote(table_folder(spark, layer, name))}/declared'")
+    folder = f"{table_folder(spark, layer, name)}/declared"
+    make_folder(spark, folder)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {layer}.{name} ({declared}) USING parquet LOCATION '{_quote(folder)}'")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

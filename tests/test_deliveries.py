@@ -178,6 +178,20 @@ def test_setup_keeps_filled_tables(spark, sf):
     assert row.rows_created == 0 and row.rows_kept == BUILDERS["provider"](read_bronze(spark, sf("sf0.001"), PROVIDER)).count()
 
 
+def test_newly_set_up_layers_take_a_file_and_give_it_back(spark, tmp_path):
+    layers = Layers.trial()
+    deliveries.create_layers(spark, layers)
+    table = BronzeTable(READMISSION, layers.bronze)
+    create_bronze(spark, table, READMISSION.inputs)
+    (tmp_path / "a.csv").write_text("Facility ID,Measure Name,End Date\n1,READM-30-HF-HRRP,06/30/2020\n")
+    ingest_csv_folder(spark, table, str(tmp_path))
+    silver = deliveries.refresh_silver(spark, layers, ("readmission",))["readmission"]
+    assert [(r.facility_id, r.condition_code, r.performance_year) for r in silver.collect()] == [("1", "HF", 2020)]
+    gone = deliveries.withdraw_deliveries(spark, {"readmission": ["a.csv"]}, layers).collect()
+    assert [(r.table_name, r.change) for r in gone] == [("silver.readmission", "removed")]
+    assert spark.table(f"{layers.silver}.readmission").count() == 0
+
+
 def test_publishing_may_add_columns_but_not_change_them(spark):
     layer = Layers.trial().silver
     lakehouse.publish(spark, spark.range(3).selectExpr("id", "'x' AS name"), layer, "t")
