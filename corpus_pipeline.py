@@ -42,12 +42,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the strings of 50 bytes or more that an earlier one has."""
-    left = repeats.without_repeats(docs, repeats.BYTES, whole_characters=True)
+    # the operator adds counts under these names; the input's own columns step aside meanwhile
+    aside = {c: unused_name(docs.columns, f"own_{c}") for c in docs.columns
+             if c.lower() in ("n_units", "n_removed", "n_spans")}
+    left = repeats.without_repeats(docs.withColumnsRenamed(aside), repeats.BYTES, whole_characters=True)
     text = F.col("text").cast("string")
     new = {"text": text}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.char_length(text).cast(docs.schema["n_chars"].dataType)
-    return left.withColumns(new).select(docs.columns)
+    return left.withColumns(new).select(*[F.col(aside.get(c, c)).alias(c) for c in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -125,6 +125,15 @@ def test_copies_go_where_ids_are_repeated_or_missing(spark, docs, texts):
     assert left.count() == 2 and left.filter("text LIKE 'another%'").count() == 1
 
 
+def test_cutting_strings_keeps_other_columns(spark):
+    passage = "a passage of more than fifty bytes that two invented documents share"
+    rows = [(1, passage, "mine", 68), (2, f"{passage} and more", "too", 77)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n_removed string, n_chars int")
+    cut = {r.doc_id: r for r in corpus_pipeline.cut_repeated_strings(spark, docs, "").collect()}
+    assert (cut[1].n_removed, cut[2].n_removed) == ("mine", "too")
+    assert cut[1].text == passage and cut[2].text == " and more" and cut[2].n_chars == 9
+
+
 def test_bpe_equals_the_library_and_decodes_back(docs, texts, empty):
     import tiktoken
 
