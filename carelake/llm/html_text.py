@@ -8,13 +8,16 @@ content too, wherever it stands. A small block is never as dense as a large one,
 core's article element all blocks stay that aren't mostly links; without such an element, the
 paragraphs and the like beside the core do. Headings stay with the text that follows them.
 
-Scripts and controls are never read. Furniture (navigation, footers, forms, adverts and the
-like, by tag, role or class) is left out of the result, unless it holds most of the page's
-text: then it is a wrapper that only bears such a name.
+Scripts, controls and readers' comments are never read, however long they are. Furniture
+(navigation, page headers, footers, forms, adverts and the like, by tag, role or class) is left
+out of the result, unless it holds most of the page's text: then it is a wrapper that only bears
+such a name. The header of an article belongs to the article.
 
 Broken markup is read as browsers do in the cases that matter: paragraphs and list items
 end where the next begins, unclosed elements end with their parents. An empty or null page,
-or one without text, gives an empty string.
+or one without text, gives an empty string. Pages are read whole, each for itself, so repeated
+rows give repeated results and an empty table gives none. Of other columns, only those asked
+for are kept.
 """
 
 from __future__ import annotations
@@ -33,11 +36,17 @@ from pyspark.sql import functions as F
 CONTROLS = frozenset("audio button canvas datalist object option select svg video".split())
 # Elements that mostly hold page furniture.
 ASIDES = frozenset("aside dialog fieldset footer form header menu nav".split())
-# Words in class, id or role that mark furniture, notices, adverts and readers' comments.
-FURNITURE = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
-                      "consent contentinfo cookie cookies disqus footer header menu nav navbar navigation newsletter "
-                      "notice popup promo promoted related replies search share sharing sidebar social sponsor "
-                      "sponsored subscribe toolbar".split())
+# Words in class, id or role that mark furniture, notices and adverts.
+FURNITURE = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs complementary consent "
+                      "contentinfo cookie cookies footer header menu nav navbar navigation newsletter notice popup "
+                      "promo promoted related search share sharing sidebar social sponsor sponsored subscribe "
+                      "toolbar".split())
+# Words that mark readers' comments.
+COMMENTS = frozenset("comment comments disqus replies".split())
+# Words that say where or in what form something stands: site-footer is a footer, social-policy isn't furniture.
+PLACES = frozenset("area bar block body bottom box buttons container content global inner item left links list main "
+                   "outer page posts primary right secondary section signup site slot thread top widget wrap "
+                   "wrapper".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span "
                    "strike strong sub sup time tt u var wbr".split())
@@ -62,6 +71,7 @@ class Node:
 
     tag: str
     furniture: bool = False
+    comments: bool = False
     parts: list[str | Node] = field(default_factory=list)
     own: list[str] = field(default_factory=list)
     chars: int = 0
@@ -81,16 +91,24 @@ class Node:
                 self.chars += len(text)
 
 
-def is_furniture(tag: str, attributes: str) -> bool:
-    if tag in ASIDES:
-        return True
-    if tag in ("article", "main") or not attributes:
-        return False
+def _bears(names: list[str], marks: frozenset[str]) -> bool:
+    """Whether a whole name consists of ``marks``, but for words of place."""
+    words = [set(re.findall(r"[a-z]+", name)) for name in names]
+    return any(w & marks and w <= marks | PLACES for w in words)
+
+
+def kind_of(tag: str, attributes: str, in_article: bool = False) -> str:
+    """``furniture``, ``comments`` or an empty string for any other element."""
     found = {name.lower(): value.strip("\"'").lower() for name, value in reversed(_ATTRIBUTE.findall(attributes))}
-    if "hidden" in found or found.get("aria-hidden") == "true" or _UNSEEN.search(found.get("style", "")):
-        return True
-    names = _BESIDE.sub(" ", " ".join(found.get(name, "") for name in ("class", "id", "role")))
-    return not FURNITURE.isdisjoint(re.split(r"[^a-z]+", names))
+    names = _BESIDE.sub(" ", " ".join(found.get(name, "") for name in ("class", "id", "role"))).split()
+    if _bears(names, COMMENTS):
+        return "comments"
+    if tag in ASIDES:
+        return "" if tag == "header" and in_article else "furniture"
+    if tag in ("article", "main"):
+        return ""
+    unseen = "hidden" in found or found.get("aria-hidden") == "true" or _UNSEEN.search(found.get("style", ""))
+    return "furniture" if unseen or _bears(names, FURNITURE) else ""
 
 
 def parse(page: str) -> Node:
@@ -123,8 +141,8 @@ def parse(page: str) -> Node:
             at = ends.end() if ends else end
             stack[-1].own.append(" ")
             continue
-        furniture = name not in VOID and is_furniture(name, tag[3])
-        if name in VOID or name in INLINE and not furniture and not is_open:
+        kind = "" if name in VOID else kind_of(name, tag[3], any(n.tag == "article" for n in stack))
+        if name in VOID or name in INLINE and not kind and not is_open:
             stack[-1].tags += 1
             if name in ("br", "hr"):
                 stack[-1].own.append("\n")
@@ -136,7 +154,7 @@ def parse(page: str) -> Node:
             _end_implied(stack, inline, name)
         _end_link(stack[-1], inline)
         stack[-1].end_block()
-        stack.append(Node(name, furniture))
+        stack.append(Node(name, kind == "furniture", kind == "comments"))
         if name == "a":
             inline += ["a", 0]
     while stack:
@@ -176,7 +194,7 @@ def _close(stack: list[Node], inline: list) -> None:
     node = stack.pop()
     _end_link(node, inline)
     node.end_block()
-    if stack and node.tag not in CONTROLS:
+    if stack and node.tag not in CONTROLS and not node.comments:
         parent = stack[-1]
         parent.parts.append(node)
         for sums in ("chars", "tags", "link_chars", "link_tags"):

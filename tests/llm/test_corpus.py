@@ -206,6 +206,33 @@ def test_page_text_keeps_every_block_of_an_article():
     assert html_text.main_text(f"<h1>Title</h1>{body}") == " ".join(["Title An introduction.", *[long.strip()] * 5])
 
 
+@pytest.mark.parametrize("kind", ["<div class='comments'>", "<section id='comment-list'>", "<article class='comment'>"])
+def test_page_text_never_returns_comments(kind):
+    comments = f"{kind}{'<p>A reader has much to say about this story.</p>' * 12}</{kind[1:].split()[0]}>"
+    story = "<p>A short story.</p><p>It ends here.</p>"
+    for page in (f"<article>{story}{comments}</article>", f"<form><div>{story}</div>{comments}</form>"):
+        assert html_text.main_text(page) == "A short story. It ends here."
+
+
+def test_page_text_compares_whole_class_names():
+    story = "<p>A paragraph of the story.</p>" * 4
+    page = (f"<header><p>Site name</p></header><article><header><h1>Title</h1></header>{story}"
+            "<section class='social-policy'><p>On social policy.</p></section>"
+            "<div class='site-footer'>Imprint</div><div class='cookie-notice'>We use cookies</div></article>")
+    assert html_text.main_text(page) == " ".join(["Title", *["A paragraph of the story."] * 4, "On social policy."])
+
+
+def test_page_table(spark):
+    page = "<nav>Menu</nav><article><p>" + "A very long text. " * 100_000 + "</p></article>"
+    rows = [(1, "a", page, "x"), (1, "a", page, "x"), (2, None, None, None), (None, "b", "", "y")]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
+    found = sorted(html_text.extract_text(pages).collect(), key=lambda r: (r["page_id"] or 0, r["n_chars"]))
+    whole = ("A very long text. " * 100_000).strip()
+    assert [tuple(r) for r in found] == [(None, "b", "", 0), (1, "a", whole, len(whole)), (1, "a", whole, len(whole)),
+                                         (2, None, "", 0)]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_classifier_on_held_out_labels(spark, sf, empty):
     docs = spark.read.parquet(os.path.join(sf("sf0.01"), "documents.parquet"))
     labels = spark.read.parquet(os.path.join(sf("sf0.01"), "labels.parquet"))
