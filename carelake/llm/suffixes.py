@@ -27,35 +27,35 @@ Ranked = tuple[np.ndarray, np.ndarray]  # positions in order, prefix shared with
 
 def _runs(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How often each position's symbol repeats from there on, and whether a greater one follows."""
-    ends = np.append(np.flatnonzero(text[1:] != text[:-1]) + 1, len(text))
+    ends = np.append(np.flatnonzero(text[1:] != text[:-1]) + 1, len(text)).astype(np.int32)
     lengths = np.diff(np.append(0, ends))
     rises = np.append(text[ends[:-1]] > text[ends[:-1] - 1], True)
-    return np.repeat(ends, lengths) - np.arange(len(text)), np.repeat(rises, lengths)
+    return np.repeat(ends, lengths) - np.arange(len(text), dtype=np.int32), np.repeat(rises, lengths)
 
 
-def _packed(text: np.ndarray, spare: int) -> np.ndarray:
-    """For every position, its next seven symbols as one number."""
-    padded = np.append(text, np.zeros(spare + PACKED, text.dtype)).astype(np.int64)
-    two = padded[:-1] << BITS | padded[1:]
-    three = two[:-1] << BITS | padded[2:]
-    return (three[:-4] << BITS | padded[3:-3]) << 3 * BITS | three[4:]
+def _packed(text: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The seven symbols from each of some positions on as one number; zeros follow the text."""
+    keys = np.zeros(len(at), np.int64)
+    for k in range(PACKED):
+        keys <<= BITS
+        keys |= text.take(at + k, mode="clip")  # the text ends with a zero
+    return keys
 
 
 def _compared(text: np.ndarray, at: np.ndarray, limit: int) -> Ranked:
     """Sort some suffixes by their first ``limit`` symbols. Equal ones are sorted as one."""
-    packed = _packed(text, limit)
     depths = range(0, limit, PACKED)
     beyond = BITS * max(0, depths[-1] + PACKED - limit)  # bits of the last number that don't count
     names = np.zeros(len(at), np.uint64)
     for depth in depths:
-        keys = packed[at + depth] >> (beyond if depth == depths[-1] else 0)
+        keys = _packed(text, at + depth) >> (beyond if depth == depths[-1] else 0)
         names = mix(names + keys.astype(np.uint64) + np.uint64(1))
     first, which = np.unique(names, return_index=True, return_inverse=True)[1:]
 
     tied, places, groups = np.arange(len(first)), np.arange(len(first)), np.zeros(len(first), np.int64)
     order, apart = tied.copy(), np.zeros(len(first), np.int16)
     for depth in depths:
-        keys = packed[at[first[tied]] + depth]
+        keys = _packed(text, at[first[tied]] + depth)
         ranks = np.lexsort((keys, groups)) if depth else np.argsort(keys)
         tied, keys = tied[ranks], keys[ranks]
         order[places] = tied
@@ -81,7 +81,7 @@ def _compared(text: np.ndarray, at: np.ndarray, limit: int) -> Ranked:
 
 def _joined(parts: list[Ranked]) -> Ranked:
     if not parts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int16)
+        return np.zeros(0, np.int32), np.zeros(0, np.int16)
     return np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
 
 
@@ -113,7 +113,7 @@ def _induce(text: np.ndarray, runs: np.ndarray, wanted: np.ndarray, given: list[
             done.append(batch)
             hand_on(batch, SYMBOLS)
         if queues[s]:  # what is left repeats one symbol up to the limit
-            at = np.flatnonzero(wanted & (text == s) & (runs > limit))
+            at = np.flatnonzero(wanted & (text == s) & (runs > limit)).astype(np.int32)
             done.append((at, np.full(len(at), limit, np.int16)))
             hand_on(done[-1], s)
         induced[s] = _joined(done)
@@ -133,7 +133,7 @@ def suffix_order(text: np.ndarray, limit: int) -> Ranked:
     ``text`` holds bytes plus one, with a 0 after each string. The last 0 is left out.
     """
     runs, rises = _runs(text)
-    starts = np.flatnonzero(rises[1:] & ~rises[:-1]) + 1
+    starts = (np.flatnonzero(rises[1:] & ~rises[:-1]) + 1).astype(np.int32)
     order, shared = _compared(text, starts, limit)
     edges = np.searchsorted(text[order], np.arange(SYMBOLS + 1))
     given = [(order[a:b], shared[a:b]) for a, b in zip(edges[:-1], edges[1:])]
@@ -154,10 +154,11 @@ def least_owner(strings: np.ndarray, lengths: np.ndarray, owners: np.ndarray, wi
     text[inside] = strings.astype(np.int16) + 1
     at, shared = suffix_order(text, window)
     new = np.flatnonzero(shared < window)
-    owner = np.repeat(owners, lengths + 1)
+    ranked = np.unique(owners, return_inverse=True)
+    owner = np.repeat(ranked[1].astype(np.int32), lengths + 1)
     found = owner.copy()
     found[at] = np.repeat(np.minimum.reduceat(owner[at], new), np.diff(np.append(new, len(at))))
     opens = np.ones(len(text), bool)
     for k in range(window):
         opens[ends - 1 - k] = False
-    return found[opens]
+    return ranked[0][found[opens]]
