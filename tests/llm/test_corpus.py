@@ -6,8 +6,10 @@ All texts are made up for the tests.
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from carelake.llm import (
     quality_rules,
     repeats,
 )
+from carelake.llm.words import hash_words, text_blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id bigint, text string, lang string, n_removed string, keep_id string"
@@ -260,6 +263,48 @@ def test_language_model_prefers_words_in_their_order(spark, docs, empty):
     assert np.array_equal(masked_lm.train(empty), masked_lm.start_weights())
 
 
+def test_language_model_equals_a_direct_computation(spark, docs, texts, monkeypatch):
+    monkeypatch.setattr(masked_lm, "PACK_BYTES", 2000)
+    weights = masked_lm.start_weights() * 20
+    inner, inner_bias, first, first_bias, second, after = masked_lm._open(weights.astype(float))
+    lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
+    rows = [WORD.findall((t or "").translate(lower)) for t in texts]
+    buckets = {w: int(masked_lm.masked_words(hash_words(next(text_blocks(pa.array([w])))))[0][0]) for r in rows for w in r}
+    anywhere = Counter(w for r in rows for w in r)
+    sizes = Counter(buckets[w] for r in rows for w in r)
+    beside = [list(zip(["", *r], r, [*r[1:], ""])) for r in rows]
+    same, near = Counter(t for r in beside for t in r), Counter((a, b) for r in beside for a, _, b in r)
+
+    def softmax(x):
+        return np.exp(x) / np.exp(x).sum()
+
+    def fit(row, at):
+        word, (before, _, behind) = rows[row][at], beside[row][at]
+        seen = [masked_lm._CODES[buckets[rows[row][k]] if 0 <= k < len(rows[row]) else -1]
+                for k in (at - 2, at - 1, at + 1, at + 2)]
+        hidden = np.tanh(np.concatenate(seen) @ inner + inner_bias)
+        one, two = divmod(buckets[word], 64)
+        guess = softmax(hidden @ first + first_bias)[one] * softmax(hidden @ second + after[one])[two]
+        guess *= anywhere[word] / sizes[buckets[word]]
+        return np.log((same[before, word, behind] - 1 + guess) / near[before, behind])
+
+    found = by_id(masked_lm.score(docs, weights))
+    assert len(found) == len(texts)
+    for i, words in enumerate(rows):
+        assert found[i]["n_words"] == len(words)
+        assert found[i]["log_likelihood"] == pytest.approx(sum(fit(i, k) for k in range(len(words))), rel=1e-4)
+
+
+def test_language_model_knows_texts_that_occur_twice(spark):
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdef", k=4)) for _ in range(300)]
+    rows = [" ".join(rng.choices(words, k=80)) for _ in range(60)]
+    frame = spark.createDataFrame(list(enumerate(rows + rows[:5])), "doc_id bigint, text string")
+    found = by_id(masked_lm.score(frame, masked_lm.train(frame)))
+    twice = [i for i in found if i < 5 or i >= 60]
+    assert min(found[i]["per_word"] for i in twice) > max(found[i]["per_word"] for i in found if i not in twice) + 1
+
+
 def test_pipeline_stages_keep_columns(spark, sf, docs):
     for frame in (docs, spark.read.parquet(os.path.join(sf("sf0.001"), "documents.parquet"))):
         kept = frame
