@@ -40,7 +40,7 @@ from pyspark.sql import functions as F
 from carelake.llm.storage import settle
 from carelake.llm.words import Block, Words, hash_words, mix, text_blocks
 
-DIGIT, CODE, HIDDEN = 64, 16, 64
+DIGIT, CODE, HIDDEN = 64, 16, 32
 REACH = (-2, -1, 1, 2)
 SHAPES = ((len(REACH) * CODE, HIDDEN), (HIDDEN,), (HIDDEN, DIGIT), (DIGIT,), (HIDDEN, DIGIT), (DIGIT, DIGIT))
 SIZE = sum(int(np.prod(s)) for s in SHAPES)
@@ -86,7 +86,7 @@ def masked_words(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
+    np.exp(np.clip(x, -80, 80, out=x), out=x)  # hidden values are at most 1, so few inputs ever come near 80
     x /= x.sum(axis=1, keepdims=True)
     return x
 
@@ -166,6 +166,16 @@ def train(docs: DataFrame, how: Training = Training(), text_column: str = "text"
     return weights
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first: their upper bytes are alike and compress well."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(raw: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(raw, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+
+
 class Sightings:
     """What a pack asks the corpus: how often each word occurs, and how often between its neighbours."""
 
@@ -176,8 +186,12 @@ class Sightings:
         sides[0, inner + 1], sides[1, inner] = hashes[inner], hashes[inner + 1]
         groups = np.concatenate([mix(mix(sides[0] + np.uint64(1)) + sides[1]), mix(hashes ^ np.uint64(77))])
         entries = groups >> WORD_BITS << WORD_BITS | np.tile(hashes >> np.uint64(64) - WORD_BITS, 2)
-        self.entries, first, self.which, self.counts = np.unique(
-            entries, return_index=True, return_inverse=True, return_counts=True)
+        order = np.argsort(entries)
+        new = np.append(True, np.diff(entries[order]) != 0)[:len(order)]
+        self.which = np.empty(len(order), np.int64)
+        self.which[order] = np.cumsum(new) - 1
+        first = order[new]
+        self.entries, self.counts = entries[first], np.bincount(self.which, minlength=len(first))
         # the bits of a group that its entry lacks choose the shard
         self.shard = (groups[first] & (np.uint64(1) << WORD_BITS) - np.uint64(1)) % np.uint64(shards)
 
@@ -191,15 +205,15 @@ class Sightings:
         """For every word: others between its neighbours, the same word among them, the same word anywhere."""
         found = np.empty((2, len(self.entries)), np.int64)
         for shard, part in self.parts():
-            found[:, part] = np.frombuffer(answers[shard], np.int64).reshape(2, -1)
+            found[:, part] = _from_planes(answers[shard], np.int64).reshape(2, -1)
         near, anywhere = np.split(found[:, self.which], 2, axis=1)
         return np.array([near[0], near[1], anywhere[1]])
 
 
 def _count_sightings(asked: pa.Table) -> pa.Table:
     """For every entry of a shard, how often its neighbours and it itself occur besides one time."""
-    entries = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in asked.column("entries")])
-    counts = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in asked.column("counts")])
+    entries, counts = (np.concatenate([_from_planes(x.as_py(), kind) for x in asked.column(name)])
+                       for name, kind in (("entries", np.uint64), ("counts", np.int64)))
     ends = np.cumsum([len(x.as_py()) // 8 for x in asked.column("entries")])
     order = np.argsort(entries)
     entries, counts = entries[order], counts[order]
@@ -208,7 +222,7 @@ def _count_sightings(asked: pa.Table) -> pa.Table:
         new = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
         totals[row, order] = np.repeat(np.add.reduceat(counts, new), np.diff(np.append(new, len(names)))) - 1
     return pa.table({"pack": asked.column("pack"), "shard": asked.column("shard"),
-                     "answer": pa.array([t.tobytes() for t in np.split(totals, ends[:-1], axis=1)], pa.binary())})
+                     "answer": pa.array([_planes(t.ravel()) for t in np.split(totals, ends[:-1], axis=1)], pa.binary())})
 
 
 def _whole(texts: pa.Array) -> Block:
@@ -257,8 +271,8 @@ def score(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_
             for name, texts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 asked = Sightings(hash_words(_whole(texts.values), lower=True), shards)
                 for shard, part in asked.parts():
-                    yield pa.RecordBatch.from_pydict({"pack": [name], "shard": [shard], "entries": [asked.entries[part].tobytes()],
-                                                      "counts": [asked.counts[part].tobytes()]})
+                    yield pa.RecordBatch.from_pydict({"pack": [name], "shard": [shard], "entries": [_planes(asked.entries[part])],
+                                                      "counts": [_planes(asked.counts[part])]})
 
     answers = (packs.select("pack", "texts").mapInArrow(ask, "pack string, shard bigint, entries binary, counts binary")
                .groupBy("shard").applyInArrow(_count_sightings, "pack string, shard bigint, answer binary")

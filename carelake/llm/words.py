@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+SUMMED_BYTES = 1 << 23  # blocks up to this size are hashed by running sums, which take more memory
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 _STEP = 0x9E3779B97F4A7C15
@@ -35,17 +36,17 @@ def mix(values: np.ndarray) -> np.ndarray:
 BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
 LOWER_VALUE = BYTE_VALUE.copy()
 LOWER_VALUE[65:91] = BYTE_VALUE[97:123]
-_powers = np.ones(1, np.uint64)
+_UNSTEP = pow(_STEP, -1, 1 << 64)
+_powers = {_STEP: np.ones(1, np.uint64), _UNSTEP: np.ones(1, np.uint64)}
 
 
-def powers(count: int) -> np.ndarray:
-    """The first ``count`` powers of the odd hash multiplier, modulo 2**64."""
-    global _powers
-    if len(_powers) < count:
-        grown = np.full(max(count, 2 * len(_powers), 4096), _STEP, np.uint64)
+def powers(count: int, of: int = _STEP) -> np.ndarray:
+    """The first ``count`` powers of the odd hash multiplier, or of its inverse, modulo 2**64."""
+    if len(_powers[of]) < count:
+        grown = np.full(max(count, min(2 * len(_powers[of]), SUMMED_BYTES), 4096), of, np.uint64)
         grown[0] = 1
-        _powers = np.cumprod(grown)
-    return _powers[:count]
+        _powers[of] = np.cumprod(grown)
+    return _powers[of][:count]
 
 
 @dataclass
@@ -90,6 +91,14 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray,
     return mix(np.add.reduceat(weighted, before) + lengths.astype(np.uint64))
 
 
+def summed_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The same hashes as those of ``run_hashes``, as differences of running sums over all bytes."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.multiply(values[data], powers(len(data)), out=sums[1:])
+    np.cumsum(sums, out=sums)
+    return mix((sums[starts + lengths] - sums[starts]) * powers(len(data), _UNSTEP)[starts] + lengths.astype(np.uint64))
+
+
 @dataclass
 class Words:
     """Words of a block: byte ranges, hashes, and where each row's words begin."""
@@ -116,7 +125,8 @@ def hash_words(block: Block, lower: bool = False) -> Words:
     ends = ~inside[1:] & inside[:-1]
     ends[edges] = inside[edges]
     lengths = np.flatnonzero(ends) - starts
-    hashes = run_hashes(block.data, starts, lengths, LOWER_VALUE if lower else BYTE_VALUE)
+    hashed = summed_hashes if len(block.data) <= SUMMED_BYTES else run_hashes
+    hashes = hashed(block.data, starts, lengths, LOWER_VALUE if lower else BYTE_VALUE)
     return Words(starts, lengths, hashes, np.searchsorted(starts, block.offsets))
 
 

@@ -263,6 +263,13 @@ def test_language_model_prefers_words_in_their_order(spark, docs, empty):
     assert np.array_equal(masked_lm.train(empty), masked_lm.start_weights())
 
 
+def test_both_ways_of_hashing_words_agree(texts, monkeypatch):
+    block = next(text_blocks(pa.array(texts)))
+    summed = hash_words(block, lower=True)
+    monkeypatch.setattr("carelake.llm.words.SUMMED_BYTES", 0)
+    assert (hash_words(block, lower=True).hashes == summed.hashes).all() and len(summed.hashes)
+
+
 def test_language_model_equals_a_direct_computation(spark, docs, texts, monkeypatch):
     monkeypatch.setattr(masked_lm, "PACK_BYTES", 2000)
     weights = masked_lm.start_weights() * 20
