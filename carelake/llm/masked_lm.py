@@ -33,6 +33,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,8 +48,8 @@ SIZE = sum(int(np.prod(s)) for s in SHAPES)
 PART = 1024  # weights in one row while averaging
 MERGED = 64  # tasks whose weights are averaged at a time, at most
 PRIOR = 1.0  # how many occurrences the network's prediction counts for
-PACK_BYTES = 4 << 20
-PACKS_PER_SHARD = 4
+PACK_BYTES = 2 << 20
+PACKS_PER_SHARD = 8
 WORD_BITS = np.uint64(24)  # of an entry; the others name the neighbours
 
 # fixed random codes of the buckets; the last one stands for the edge of a text
@@ -166,14 +167,14 @@ def train(docs: DataFrame, how: Training = Training(), text_column: str = "text"
     return weights
 
 
-def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers as bytes, all lowest bytes first: their upper bytes are alike and compress well."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+def _squeezed(numbers: np.ndarray) -> bytes:
+    """Numbers compressed with all lowest bytes first, since their upper bytes are mostly alike."""
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), 1)
 
 
-def _from_planes(raw: bytes, kind: type) -> np.ndarray:
+def _opened(raw: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.frombuffer(raw, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
 class Sightings:
@@ -205,16 +206,16 @@ class Sightings:
         """For every word: others between its neighbours, the same word among them, the same word anywhere."""
         found = np.empty((2, len(self.entries)), np.int64)
         for shard, part in self.parts():
-            found[:, part] = _from_planes(answers[shard], np.int64).reshape(2, -1)
+            found[:, part] = _opened(answers[shard], np.int64).reshape(2, -1)
         near, anywhere = np.split(found[:, self.which], 2, axis=1)
         return np.array([near[0], near[1], anywhere[1]])
 
 
 def _count_sightings(asked: pa.Table) -> pa.Table:
     """For every entry of a shard, how often its neighbours and it itself occur besides one time."""
-    entries, counts = (np.concatenate([_from_planes(x.as_py(), kind) for x in asked.column(name)])
-                       for name, kind in (("entries", np.uint64), ("counts", np.int64)))
-    ends = np.cumsum([len(x.as_py()) // 8 for x in asked.column("entries")])
+    parts = [_opened(x.as_py(), np.uint64) for x in asked.column("entries")]
+    ends, entries = np.cumsum([len(p) for p in parts]), np.concatenate(parts)
+    counts = np.concatenate([_opened(x.as_py(), np.int64) for x in asked.column("counts")])
     order = np.argsort(entries)
     entries, counts = entries[order], counts[order]
     totals = np.empty((2, len(order)), np.int64)
@@ -222,7 +223,7 @@ def _count_sightings(asked: pa.Table) -> pa.Table:
         new = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
         totals[row, order] = np.repeat(np.add.reduceat(counts, new), np.diff(np.append(new, len(names)))) - 1
     return pa.table({"pack": asked.column("pack"), "shard": asked.column("shard"),
-                     "answer": pa.array([_planes(t.ravel()) for t in np.split(totals, ends[:-1], axis=1)], pa.binary())})
+                     "answer": pa.array([_squeezed(t.ravel()) for t in np.split(totals, ends[:-1], axis=1)], pa.binary())})
 
 
 def _whole(texts: pa.Array) -> Block:
@@ -271,8 +272,8 @@ def score(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_
             for name, texts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 asked = Sightings(hash_words(_whole(texts.values), lower=True), shards)
                 for shard, part in asked.parts():
-                    yield pa.RecordBatch.from_pydict({"pack": [name], "shard": [shard], "entries": [_planes(asked.entries[part])],
-                                                      "counts": [_planes(asked.counts[part])]})
+                    yield pa.RecordBatch.from_pydict({"pack": [name], "shard": [shard], "entries": [_squeezed(asked.entries[part])],
+                                                      "counts": [_squeezed(asked.counts[part])]})
 
     answers = (packs.select("pack", "texts").mapInArrow(ask, "pack string, shard bigint, entries binary, counts binary")
                .groupBy("shard").applyInArrow(_count_sightings, "pack string, shard bigint, answer binary")
