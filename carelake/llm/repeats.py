@@ -315,7 +315,7 @@ def without_repeats(docs: DataFrame, unit: Unit, id_column: str = "doc_id", text
     docs = docs.drop(*added)
     others = docs.drop(text_column).schema
     names = [*others.names, text_column, *added]
-    packs = settle(_packs(docs, id_column, text_column), "packs")
+    packs = settle(_packs(docs, id_column, text_column), "packs", packs=True)
     shards = packs.count() // PACKS_PER_SHARD + 1
 
     def opened(row: dict) -> Pack:
