@@ -332,7 +332,8 @@ def without_repeats(docs: DataFrame, unit: Unit, id_column: str = "doc_id", text
         pack = opened(row)
         return pack.window_question(first_verdicts(pack, row))[1]
 
-    second = settle(_ask(known.drop("rest"), shards, windows, judge if unit.words else judge_strings), "windows")
+    second = settle(_ask(known.drop("rest"), shards, windows, judge if unit.words else judge_strings), "windows",
+                    packs=True)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -357,7 +358,7 @@ def without_repeats(docs: DataFrame, unit: Unit, id_column: str = "doc_id", text
 
     fields = [f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in others]
     text_name = text_column.replace("`", "``")
-    return (known.join(second.withColumnRenamed("answers", "more"), "pack", "left")
+    return (known.join(second.withColumnRenamed("answers", "more").hint("merge"), "pack", "left")
             .mapInArrow(run, ", ".join([*fields, f"`{text_name}` binary", *(f"{n} bigint" for n in added)])))
 
 

@@ -25,7 +25,7 @@ def texts(spark):
 @pytest.mark.parametrize("unit", [repeats.WORDS, repeats.BYTES])
 def test_packs_and_answers_fill_small_files(spark, texts, unit, monkeypatch):
     monkeypatch.setattr(repeats, "PACK_BYTES", 1000)
-    tables = ("packs", "stretches")
+    tables = ("packs", "stretches", "windows")
     before = {table: frozenset(rows_by_file(spark, table)) for table in tables}
     assert repeats.without_repeats(texts.union(texts).coalesce(1), unit).count() == 80
     for table in tables:
