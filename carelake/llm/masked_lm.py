@@ -264,7 +264,8 @@ def score(docs: DataFrame, weights: np.ndarray, id_column: str = "doc_id", text_
                 yield pa.RecordBatch.from_arrays([pa.array([uuid.uuid4().hex]), ids, texts, pa.array([sizes.tobytes()])],
                                                  names=["pack", "ids", "texts", "buckets"])
 
-    packs = settle(slim.mapInArrow(pack, f"pack string, ids array<{kind}>, texts array<string>, buckets binary"), "packs")
+    packs = settle(slim.mapInArrow(pack, f"pack string, ids array<{kind}>, texts array<string>, buckets binary"), "packs",
+                   packs=True)
     shards = packs.count() // PACKS_PER_SHARD + 1
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carelake.lakehouse import checkpoint_root
-from carelake.llm import repeats
+from carelake.llm import masked_lm, repeats
 from carelake.llm.storage import PACKS_PER_FILE
 
 
@@ -30,3 +30,10 @@ def test_packs_and_answers_fill_small_files(spark, texts, unit, monkeypatch):
     assert repeats.without_repeats(texts.union(texts).coalesce(1), unit).count() == 80
     for table in tables:
         assert max(rows_by_file(spark, table, before[table]).values()) <= PACKS_PER_FILE
+
+
+def test_packs_of_the_language_model_fill_small_files(spark, texts, monkeypatch):
+    monkeypatch.setattr(masked_lm, "PACK_BYTES", 1000)
+    before = frozenset(rows_by_file(spark, "packs"))
+    assert masked_lm.score(texts, masked_lm.start_weights()).count() == 40
+    assert max(rows_by_file(spark, "packs", before).values()) <= PACKS_PER_FILE
