@@ -80,7 +80,7 @@ def excess_readmission_classifier(outcomes: DataFrame, seed: int = 11) -> DataFr
     Rows are split 80/20 by a hash of the business key, so the split is stable and
     independent of partitioning. Output: one row per metric.
     """
-    frame = excess_classifier_frame(outcomes)
+    frame = excess_classifier_frame(outcomes).cache()  # fitting and scoring read it many times
     bucket = F.abs(F.xxhash64("readmission_bk_hash", F.lit(seed))) % 10
     train, test = frame.filter(bucket < 8), frame.filter(bucket >= 8)
     stages = [
@@ -99,6 +99,7 @@ def excess_readmission_classifier(outcomes: DataFrame, seed: int = 11) -> DataFr
                        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
                        F.avg("label").alias("base_rate")).first()
     n_train = train.count()
+    frame.unpersist()
     metrics = [("train_rows", float(n_train)), ("test_rows", float(stats["n"])),
                ("test_auc", float(auc)), ("test_accuracy", stats["accuracy"]),
                ("test_base_rate", stats["base_rate"])]
