@@ -102,6 +102,16 @@ def test_near_copies_match_comparing_all_pairs(docs, texts, empty):
     assert near_dedup.near_copies(empty).count() == 0
 
 
+@pytest.mark.parametrize("pairs, own_words, percent", [(10_000, 1, 80), (100, 3, 50)])
+def test_near_copies_leave_out_no_link_at_the_threshold(spark, pairs, own_words, percent):
+    """Invented texts of ten words; the two of a pair end differently but are similar enough."""
+    shared = " ".join(f"word{k}" for k in range(10 - own_words))
+    rows = [(2 * i + side, " ".join(f"{i}{w}" for w in shared.split()) + f" {i}x{side}" * own_words)
+            for i in range(pairs) for side in range(2)]
+    found = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"), 2, percent)
+    assert found.filter("component_id = doc_id - doc_id % 2").count() == 2 * pairs
+
+
 def test_star_components_join_a_long_chain(spark):
     links = spark.range(1, 200).select(F.col("id").alias("a"), (F.col("id") - 1).alias("b"))
     found = near_dedup.star_components(links).collect()
