@@ -7,12 +7,16 @@ numbering partitions by a prefix of a uniformly distributed hash.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _RANK = "__rank"
+RUN_BYTES = 32 << 20
 
 
 def latest_per_key(
@@ -36,6 +40,44 @@ def latest_per_key(
     return df.withColumn(_RANK, F.row_number().over(w)).filter(F.col(_RANK) == 1).drop(_RANK)
 
 
+def _latest_rows(rows: pa.Table, key: str, order: Sequence[str]) -> pa.Table:
+    """The first row of each key, greatest ``order`` tuple first (NULL lowest)."""
+    rows = rows.combine_chunks()
+    code = pc.dictionary_encode(rows[key].combine_chunks(), null_encoding="encode").indices
+    ranked = pa.table([code, *[rows[c] for c in order]], names=["code", *[f"o{i}" for i in range(len(order))]])
+    place = pc.sort_indices(ranked, [("code", "ascending"), *[(f"o{i}", "descending") for i in range(len(order))]],
+                            null_placement="at_end").to_numpy()
+    sorted_codes = code.to_numpy()[place]
+    first = np.ones(len(place), bool)
+    first[1:] = sorted_codes[1:] != sorted_codes[:-1]
+    return rows.take(pa.array(np.sort(place[first])))
+
+
+def drop_outdated(df: DataFrame, key: str, order: Sequence[str], run_bytes: int = RUN_BYTES) -> DataFrame:
+    """Leave out rows that a later one of the same key follows within a run of about ``run_bytes``.
+
+    The latest row of each key always stays, so :func:`latest_per_key` gives the same result.
+    Nothing moves between tasks, and a task holds one run at a time however much it reads.
+    ``order`` names flat columns.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(batch)
+            size += batch.nbytes
+            if size >= run_bytes:
+                left = _latest_rows(pa.Table.from_batches(held), key, order)
+                held, size = left.to_batches(), left.nbytes
+                if size > run_bytes // 2:  # few rows repeat a key here
+                    yield from held
+                    held, size = [], 0
+        if held:
+            yield from _latest_rows(pa.Table.from_batches(held), key, order).to_batches()
+
+    return df.mapInArrow(thin, df.schema)
+
+
 def assign_dense_keys(
     df: DataFrame,
     key: str,

@@ -6,7 +6,7 @@ Each feed runs the same chain of one-projection operators, driven by its
     select inputs -> derive -> null tokens -> rename -> cast -> hash key
         -> keep the latest row per key -> stamp audit columns -> surrogate key
 
-The only shuffle is the latest-row aggregate on the key hash. Readmission also looks
+The only shuffle is that of the latest-row rule on the key hash. Readmission also looks
 up condition names in a seven-row list, which is broadcast (its size is fixed).
 
 Two entry points exist per feed:
@@ -34,7 +34,7 @@ from carelake.functions.cleaning import (
     parse_date_strict,
 )
 from carelake.operators.contract import conform, contract_checks
-from carelake.operators.keys import assign_dense_keys, assign_distinct_ids, latest_per_key
+from carelake.operators.keys import assign_dense_keys, assign_distinct_ids, drop_outdated, latest_per_key
 from carelake.plans.feeds import (
     CONDITION_NAMES,
     LINEAGE,
@@ -139,11 +139,16 @@ def winner_order(spec: FeedSpec) -> list[str]:
 def latest_inputs(cleaned: DataFrame, spec: FeedSpec) -> DataFrame:
     """Raw inputs and lineage of the latest row of each key.
 
-    Rows are sorted and moved without their typed columns, which take more room than the
-    raw ones; the rows that stay are cleaned again.
+    Rows move without their typed columns, which take more room than the raw ones; the rows
+    that stay are cleaned again. They are dealt out by key before they are sorted, since a
+    sort of all that one task reads would grow with the files. A key with very many rows is
+    cut down before that.
     """
-    rows = cleaned.select(spec.hash_column, *LINEAGE, RAW)
-    return latest_per_key(rows, spec.hash_column, winner_order(spec)).select(f"{RAW}.*", *LINEAGE)
+    order = ["load_timestamp", "source_data", *spec.inputs]
+    # half as long in binary, and random text does not compress
+    rows = cleaned.select(F.unhex(spec.hash_column).alias(spec.hash_column), *LINEAGE, f"{RAW}.*")
+    dealt = drop_outdated(rows, spec.hash_column, order).repartition(spec.hash_column)
+    return latest_per_key(dealt, spec.hash_column, order).select(*spec.inputs, *LINEAGE)
 
 
 def finish_silver(

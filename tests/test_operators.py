@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from carelake import lakehouse
 from carelake.operators.components import connected_components
 from carelake.operators.contract import validate_contract
-from carelake.operators.keys import assign_dense_keys, latest_per_key
+from carelake.operators.keys import assign_dense_keys, drop_outdated, latest_per_key
+from carelake.plans.feeds import READMISSION
+from carelake.plans.silver import clean_readmission, latest_inputs
 
 
 def test_latest_per_key_prefers_latest_and_ignores_null(spark):
@@ -20,6 +22,24 @@ def test_latest_per_key_prefers_latest_and_ignores_null(spark):
     assert got == {"k": "b", "j": "d"}
 
 
+def test_drop_outdated_keeps_the_latest_row_of_each_key(spark):
+    rows = [(None if i % 7 == 0 else f"k{i % 7}", i * 37 % 101, None if i % 3 else "x", i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "key string, ts int, v string, n int").repartition(3)
+    order = ["ts", "v", "n"]
+    want = sorted(latest_per_key(df, "key", order).collect(), key=str)
+    for run_bytes in (1, 1 << 12, 1 << 25):
+        left = drop_outdated(df, "key", order, run_bytes)
+        assert sorted(latest_per_key(left, "key", order).collect(), key=str) == want
+    assert left.count() <= 7 * 3  # one row for each key and task
+
+
+def test_bronze_rows_are_dealt_out_before_they_are_sorted(spark):
+    names = [*READMISSION.inputs, "source_data", "source_code"]
+    bronze = spark.createDataFrame([["x"] * len(names)], names).withColumn("load_timestamp", F.current_timestamp())
+    plan = latest_inputs(clean_readmission(bronze), READMISSION)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Sort [")  # the scan comes last
+
+
 def test_latest_per_key_ignores_partitioning(spark):
     rows = [(f"k{i % 7}", i % 5, f"v{i}") for i in range(300)]
     df = spark.createDataFrame(rows, "key string, o int, v string")
