@@ -11,16 +11,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.cleaning import known_ratio
-from carelake.operators.keys import latest_per_key
 from carelake.plans.checks import county_latest_profile
 from carelake.plans.feeds import READMISSION
 from carelake.plans.gold import hospital_outcomes, publish_gold
 from carelake.plans.silver import (
     clean_readmission,
     extract_condition_code,
+    latest_inputs,
     lookup_condition_name,
     silver_frames,
-    winner_order,
 )
 from carelake.sources.bronze import read_bronze
 
@@ -114,7 +113,7 @@ def double_counted_measures(bronze: DataFrame) -> DataFrame:
     Hospitals are matched without outer spaces and with lost leading zeros restored, conditions
     by name, whatever the case of the measure's name.
     """
-    latest = latest_per_key(clean_readmission(bronze), READMISSION.hash_column, winner_order(READMISSION))
+    latest = clean_readmission(latest_inputs(clean_readmission(bronze), READMISSION))
     bare = F.trim("facility_id")
     padded = F.when(bare.rlike("^[0-9]{1,5}$"), F.lpad(bare, 6, "0")).otherwise(bare)
     rows = lookup_condition_name(

@@ -10,6 +10,7 @@ from carelake import lakehouse
 from carelake.operators.components import connected_components
 from carelake.operators.contract import validate_contract
 from carelake.operators.keys import assign_dense_keys, drop_outdated, latest_per_key
+from carelake.plans.comparisons import double_counted_measures
 from carelake.plans.feeds import READMISSION
 from carelake.plans.silver import clean_readmission, latest_inputs
 
@@ -33,11 +34,15 @@ def test_drop_outdated_keeps_the_latest_row_of_each_key(spark):
     assert left.count() <= 7 * 3  # one row for each key and task
 
 
-def test_bronze_rows_are_dealt_out_before_they_are_sorted(spark):
+@pytest.mark.parametrize("job, holding", [
+    (lambda bronze: latest_inputs(clean_readmission(bronze), READMISSION), "Sort ["),
+    (double_counted_measures, "Sort ["),
+])
+def test_bronze_rows_are_dealt_out_before_a_task_holds_them(spark, job, holding):
     names = [*READMISSION.inputs, "source_data", "source_code"]
     bronze = spark.createDataFrame([["x"] * len(names)], names).withColumn("load_timestamp", F.current_timestamp())
-    plan = latest_inputs(clean_readmission(bronze), READMISSION)._jdf.queryExecution().executedPlan().toString()
-    assert plan.rindex("Exchange hashpartitioning") > plan.rindex("Sort [")  # the scan comes last
+    plan = job(bronze)._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("Exchange hashpartitioning") > plan.rindex(holding)  # the scan comes last
 
 
 def test_latest_per_key_ignores_partitioning(spark):
