@@ -274,8 +274,12 @@ def late_file_report(bronze: DataFrame, max_lag_days: int = 1200) -> DataFrame:
 
 
 def duplicate_row_report(bronze: DataFrame, feed: str) -> DataFrame:
-    """Per file with repeats: rows, distinct rows, repeated rows, largest copy count."""
-    copies = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("__n"))
+    """Per file with repeats: rows, distinct rows, repeated rows, largest copy count.
+
+    Rows are dealt out before they are counted. Few of them repeat, so counting them in the tasks
+    that read them would hold nearly all that a task reads.
+    """
+    copies = bronze.repartition(*bronze.columns).groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("__n"))
     return (
         copies.groupBy("source_data")
         .agg(F.sum("__n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),

@@ -12,6 +12,7 @@ from carelake.operators.contract import validate_contract
 from carelake.operators.keys import assign_dense_keys, drop_outdated, latest_per_key
 from carelake.plans.comparisons import double_counted_measures
 from carelake.plans.feeds import READMISSION
+from carelake.plans.quality import duplicate_row_report
 from carelake.plans.silver import clean_readmission, latest_inputs
 
 
@@ -37,6 +38,7 @@ def test_drop_outdated_keeps_the_latest_row_of_each_key(spark):
 @pytest.mark.parametrize("job, holding", [
     (lambda bronze: latest_inputs(clean_readmission(bronze), READMISSION), "Sort ["),
     (double_counted_measures, "Sort ["),
+    (lambda bronze: duplicate_row_report(bronze, "readmission"), "HashAggregate("),
 ])
 def test_bronze_rows_are_dealt_out_before_a_task_holds_them(spark, job, holding):
     names = [*READMISSION.inputs, "source_data", "source_code"]
