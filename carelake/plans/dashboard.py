@@ -21,7 +21,8 @@ from carelake import lakehouse
 from carelake.lakehouse import Layers
 from carelake.operators.keys import assign_dense_keys
 from carelake.plans.checks import county_latest_profile
-from carelake.plans.silver import lookup_condition_name, silver_frames
+from carelake.plans.feeds import FEEDS
+from carelake.plans.silver import lookup_condition_name, publish_silver, silver_frames
 
 UNKNOWN = 0
 
@@ -117,7 +118,11 @@ def with_members(spark: SparkSession, facts: DataFrame, layers: Layers = Layers(
 
 
 def publish_dashboard_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the dashboard's tables; returns each fact with its members."""
-    silver = silver_frames(spark, data_dir)
+    """Publish the dashboard's tables; returns each fact with its members.
+
+    Silver is written once, in layers of its own, since every table reads it several times.
+    """
+    own = Layers.trial().silver
+    silver = {feed: publish_silver(spark, frame, FEEDS[feed], own) for feed, frame in silver_frames(spark, data_dir).items()}
     facts = publish_model(spark, silver["readmission"], silver["provider"], silver["medicare"])
     return with_members(spark, facts)

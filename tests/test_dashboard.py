@@ -42,3 +42,10 @@ def test_facts_without_a_member_are_not_published(spark):
     with pytest.raises(PublishError):
         dashboard.lakehouse.publish(spark, spark.createDataFrame([(2,), (None,)], "code_key bigint"),
                                     Layers.trial().gold, "facts", [check])
+
+
+def test_the_dashboard_reads_silver_that_was_written_once(spark, sf, monkeypatch):
+    read, publish = [], dashboard.publish_model
+    monkeypatch.setattr(dashboard, "publish_model", lambda spark, *silver: read.extend(silver) or publish(spark, *silver))
+    dashboard.publish_dashboard_model(spark, sf("sf0.01"))
+    assert len(read) == 3 and not any("_raw.parquet" in file for frame in read for file in frame.inputFiles())
