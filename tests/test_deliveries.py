@@ -17,6 +17,7 @@ from carelake.sources.bronze_tables import (
     create_bronze,
     ingest_csv_folder,
     ingest_landed_lines,
+    load_history,
     withdraw_files,
 )
 
@@ -56,6 +57,22 @@ def bronze(spark):
     return table
 
 
+def test_history_is_loaded_without_moving_rows(spark, bronze):
+    parts = F.col("id") % 2
+    rows = spark.range(0, 40, 1, 4).select(
+        F.lit("H").alias("facility_name"), F.col("id").cast("string").alias("facility_id"), F.lit("CA").alias("state"),
+        F.lit("M").alias("measure_name"), F.lit(None).cast("string").alias("rescued_data"),
+        F.concat(F.lit("f"), parts).alias("source_data"), F.lit("readmission").alias("source_code"),
+        F.make_timestamp(F.lit(2020), (F.col("id") % 5 + 1).cast("int"), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+        .alias("load_timestamp"))
+    load_history(spark, bronze, rows)
+    files = spark.table(bronze.name).groupBy(F.input_file_name()).agg(F.collect_list(F.col("facility_id").cast("int")).alias("ids"))
+    assert sorted(sorted(r.ids) for r in files.collect()) == [list(range(k, k + 10)) for k in range(0, 40, 10)]
+    assert sorted(r.file_name for r in spark.table(bronze.files).collect()) == ["f0", "f1"]
+    withdraw_files(spark, bronze, ["f1"])
+    assert sorted(int(r.facility_id) for r in spark.table(bronze.name).collect()) == list(range(0, 40, 2))
+
+
 def test_csv_files_bind_by_their_own_header_and_load_once(spark, bronze, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
